@@ -3,7 +3,7 @@
 ::
 
     messages --> gate --> accepted: typed rows --> append to the table
-                     \-> rejected: text as it came --> dead-letter folder
+                     +-> rejected: text as it came --> dead-letter folder
 
 The same job runs on a stream (``start``) and on a table (``run_batch``).
 Each micro-batch is labelled once and cached, so the two writes share one
