@@ -39,6 +39,9 @@ def coerced_rows(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return typed_rows(messages, COERCING, keep=keep)
 
 
+_BOUND = "__sluice_bound_"
+
+
 def _lenient_text(v: Column, vtype: Column) -> tuple[Column, Column]:
     """(binds, value) for a name field under lenient binding."""
     absent = v.isNull() | (vtype == J.NULL_TYPE)
@@ -62,18 +65,26 @@ def lenient_rows(
     """
     gate = Gate(schema, STRICT)
     prepared = gate.prepare(messages)
-    binds = gate.is_object()
-    values = []
-    for field in schema.fields:
+    # Each field's bound value and whether it binds, computed once per row
+    # (through a generator) and then read by both the filter and the output.
+    parts = []
+    for i, field in enumerate(schema.fields):
         v = F.col(gate._f(field.name))
         t = F.col(gate._t(field.name))
         if isinstance(field.dataType, T.IntegerType):
             absent = v.isNull() | (t == J.NULL_TYPE)
             number = J.whole_int(v, t)
-            binds = binds & (absent | number.isNotNull())
-            values.append(F.when(absent, F.lit(0)).otherwise(number).alias(field.name))
+            ok = absent | number.isNotNull()
+            value = F.when(absent, F.lit(0)).otherwise(number)
         else:
             ok, value = _lenient_text(v, t)
-            binds = binds & F.coalesce(ok, F.lit(False))
-            values.append(value.cast("string").alias(field.name))
-    return prepared.where(binds).select(*[F.col(c) for c in keep], *values)
+            value = value.cast("string")
+        parts += [F.coalesce(ok, F.lit(False)).alias(f"{_BOUND}ok{i}"), value.alias(f"{_BOUND}v{i}")]
+    bound = prepared.select(*[F.col(c) for c in keep], gate.is_object().alias(_BOUND + "obj"), F.inline(F.array(F.struct(*parts))))
+    binds = F.col(_BOUND + "obj")
+    for i in range(len(schema.fields)):
+        binds = binds & F.col(f"{_BOUND}ok{i}")
+    return bound.where(binds).select(
+        *[F.col(c) for c in keep],
+        *[F.col(f"{_BOUND}v{i}").alias(f.name) for i, f in enumerate(schema.fields)],
+    )

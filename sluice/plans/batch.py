@@ -17,7 +17,7 @@ from sluice.operators.parse import lenient_rows
 from sluice.operators.route import disposition, rules_from_table
 from sluice.operators.validate import COERCING, STRICT, Gate, accepted_text, rejected
 from sluice.schema import PROPS_SCHEMA, schema_from_specs
-from sluice.sources.tables import decoded, read_table
+from sluice.sources.tables import decoded, read_table, spread
 
 MESSAGES = "inbound_messages"
 WIRE = "wire_messages"
@@ -28,7 +28,13 @@ COERCING_GATE = Gate(policy=COERCING)
 
 
 def messages(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, MESSAGES)
+    """The message topic, spread over the cores when stored in few row groups."""
+    return spread(read_table(spark, base, MESSAGES), "msg_id")
+
+
+def wire(spark: SparkSession, base: str) -> DataFrame:
+    """The byte topic, spread over the cores when stored in few row groups."""
+    return spread(read_table(spark, base, WIRE), "msg_id")
 
 
 def _reasons(spark: SparkSession, base: str, gate: Gate) -> DataFrame:
@@ -124,12 +130,12 @@ def check_valid_utf8(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_wire(spark: SparkSession, base: str) -> DataFrame:
     """Strict verdicts on byte payloads decoded as UTF-8 with replacement."""
-    return STRICT_GATE.reasons(decoded(read_table(spark, base, WIRE)), keep=["msg_id"])
+    return STRICT_GATE.reasons(decoded(wire(spark, base)), keep=["msg_id"])
 
 
 def validate_wire_coercing(spark: SparkSession, base: str) -> DataFrame:
     """Coercing verdicts on byte payloads decoded as UTF-8 with replacement."""
-    return COERCING_GATE.reasons(decoded(read_table(spark, base, WIRE)), keep=["msg_id"])
+    return COERCING_GATE.reasons(decoded(wire(spark, base)), keep=["msg_id"])
 
 
 # -- routing and typed rows ----------------------------------------------------

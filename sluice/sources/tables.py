@@ -43,6 +43,20 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when it has fewer partitions than cores.
+
+    A Parquet row group is the smallest unit a scan can split, so a small
+    topic stored in few row groups would leave most cores idle during the
+    parse.  Large inputs already have many more splits than cores and are
+    left as they are: no shuffle is added where it buys nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def decoded(wire: DataFrame, data_col: str = "data", value_col: str = "value") -> DataFrame:
     """Replace the byte payload by its UTF-8 text, other columns passing through."""
     cols = [F.col(c) for c in wire.columns if c != data_col]

@@ -19,14 +19,24 @@ def _parses(plan: str) -> int:
     return plan.count("parse_json") + plan.count("parseJson") + plan.count("ParseJson")
 
 
-@pytest.mark.parametrize("job", ["validate_strict", "parse_rows", "classify_both_policies", "coercion_gain"])
-def test_one_parse_no_exchange_no_python(spark, sf_small, job):
+@pytest.mark.parametrize(
+    "job", ["validate_strict", "parse_rows", "parse_lenient", "classify_both_policies", "coercion_gain"]
+)
+def test_one_parse_no_python(spark, sf_small, job):
     plan = _plan(getattr(batch, job)(spark, sf_small))
     assert _parses(plan) == 1, plan
-    assert "Exchange" not in plan
     assert "EvalPython" not in plan and "ArrowEval" not in plan
 
 
+def test_gate_adds_no_shuffle(spark, sf_small):
+    raw = batch.read_table(spark, sf_small, "inbound_messages")
+    gate = Gate()
+    for df in (gate.reasons(raw, keep=["msg_id"]), gate.rows(raw, keep=["msg_id"])):
+        plan = _plan(df)
+        assert "Exchange" not in plan
+        assert _parses(plan) == 1
+
+
 def test_scan_reads_only_needed_columns(spark, sf_small):
     plan = _plan(batch.validate_strict(spark, sf_small))
     assert "ReadSchema: struct<msg_id:bigint,value:string>" in plan
