@@ -3,8 +3,9 @@
 All of them are aggregations that Spark combines map-side before the
 shuffle, so a verdict or an hour holding a large share of the messages adds
 only one partial row per task.  Approximate reports use Spark's sketches
-(HyperLogLog++, the Greenwald-Khanna quantile summary) with their error set
-well inside what the report promises.
+(HyperLogLog++, KLL quantile sketches) with their error set
+well inside what the report promises.  Sketches that a very large table
+would make too many of for one task to merge are merged in two levels.
 """
 
 from __future__ import annotations
@@ -61,23 +62,31 @@ def hourly_reason_counts(labelled: DataFrame, time_col: str = "publish_time") ->
 
 QUANTILES = (0.5, 0.9, 0.99)
 
+# KLL sketch size: the rank error is well under 1% of the group at this k.
+KLL_K = 1000
 
-def length_quantiles(
-    labelled: DataFrame, value_col: str = "value", accuracy: int = 10000
-) -> DataFrame:
+# Partial sketches are merged in two levels: first within groups of this many
+# input partitions, then per verdict, so no single task merges one sketch per
+# input partition of a very large table.
+MERGE_FAN_IN = 1024
+
+
+def length_quantiles(labelled: DataFrame, value_col: str = "value", k: int = KLL_K) -> DataFrame:
     """Approximate quantiles of payload length (code points) per verdict.
 
-    ``percentile_approx`` keeps a bounded summary per group and per task; its
-    rank error is at most ``1/accuracy`` of the group size.
+    Lengths go into mergeable KLL sketches: one per verdict per group of
+    input partitions, merged per verdict, then queried at the three ranks.
     """
     qs = F.array(*[F.lit(q) for q in QUANTILES])
-    summary = labelled.where(F.col(value_col).isNotNull()).groupBy(
-        verdict(F.col("reason")).alias("reason")
-    ).agg(
-        F.percentile_approx(code_points(F.col(value_col)), qs, accuracy).alias("lengths")
+    reason = verdict(F.col("reason")).alias("reason")
+    partial = (
+        labelled.where(F.col(value_col).isNotNull())
+        .groupBy(reason, F.pmod(F.spark_partition_id(), F.lit(MERGE_FAN_IN)).alias("part"))
+        .agg(F.kll_sketch_agg_bigint(code_points(F.col(value_col)).cast("long"), k).alias("sketch"))
     )
-    return summary.select(
-        "reason", F.posexplode("lengths").alias("i", "length")
+    merged = partial.groupBy("reason").agg(F.kll_merge_agg_bigint("sketch").alias("sketch"))
+    return merged.select(
+        "reason", F.posexplode(F.kll_sketch_get_quantile_bigint("sketch", qs)).alias("i", "length")
     ).select(
         "reason",
         F.element_at(qs, F.col("i") + 1).cast("double").alias("q"),

@@ -44,7 +44,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Every row stored under ``path``, read with ``schema``."""
+    """Every row stored under ``path``, read with ``schema``; no rows if it is absent."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 

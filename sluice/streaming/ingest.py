@@ -34,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.operators.route import check_rules, enforce
 from sluice.operators.validate import Gate, visible
 from sluice.sinks import tables
+from sluice.sources.tables import spread
 
 BATCH_PREFIX = "batch-"
 _ROW = "__sluice_row_"
@@ -51,7 +52,9 @@ class IngestJob:
     typed fields.  ``reduce_rows`` turns each batch's typed rows into what is
     stored (one newest row per account, say), and ``reduced_schema`` is then
     the stored schema.  ``after_table_write`` is called with the batch id
-    between the two writes of each batch, for instrumentation.
+    between the two writes of each batch, for instrumentation.  A batch read
+    from fewer partitions than there are cores is first spread over them by
+    ``spread_key``.
     """
 
     gate: Gate
@@ -64,6 +67,7 @@ class IngestJob:
     describe_col: str | None = "msg_id"
     keep: Sequence[T.StructField] = ()
     reduce_rows: Callable[[DataFrame], DataFrame] | None = None
+    spread_key: str | None = "msg_id"
     reduced_schema: T.StructType | None = None
     after_table_write: Callable[[int], None] | None = None
     _ready: threading.Event = field(default_factory=threading.Event, repr=False)
@@ -97,6 +101,8 @@ class IngestJob:
         Only the input columns, the reason and the typed values are cached,
         not the parsed documents.
         """
+        if self.spread_key and self.spread_key in batch.columns:
+            batch = spread(batch, self.spread_key)
         labelled = self.gate.label(batch)
         if self.rules is not None:
             what = None
