@@ -288,3 +288,41 @@ def upsert_latest_accounts(spark: SparkSession, base: str) -> DataFrame:
     """The destination after merging the newest accepted state of each account."""
     latest = accounts.latest_state(strict_rows(spark, base))
     return accounts.merge_latest(destination(spark, base), latest)
+
+
+# -- data-quality reports ------------------------------------------------------
+
+
+def ordering_key_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted messages whose ordering key names another account than the payload.
+
+    Ordering keys have the form ``acct-<id>``; a message with a key for one
+    account and a payload for another is ordered with the wrong account's
+    messages.  Messages without a key are not listed.
+    """
+    rows = STRICT_GATE.rows(messages(spark, base), keep=["msg_id", "publish_time", "ordering_key"])
+    expected = F.concat(F.lit("acct-"), F.col("id").cast("string"))
+    return rows.where(
+        F.col("ordering_key").isNotNull() & (F.col("ordering_key") != expected)
+    ).select("msg_id", "publish_time", "id", "ordering_key")
+
+
+def redelivery_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Message ids the broker delivered more than once, with their number of copies."""
+    return (
+        messages(spark, base)
+        .groupBy("msg_id")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+
+
+def wire_reason_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Byte payloads per UTF-8 validity and strict verdict after decoding."""
+    labelled = STRICT_GATE.reasons(
+        decoded(wire(spark, base).withColumn("valid_utf8", is_valid_utf8(F.col("data")))),
+        keep=["valid_utf8"],
+    )
+    return labelled.groupBy(
+        "valid_utf8", reports.verdict(F.col("reason")).alias("reason")
+    ).agg(F.count(F.lit(1)).alias("messages"))

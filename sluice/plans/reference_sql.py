@@ -28,3 +28,7 @@ SOURCE_MESSAGES = "SELECT msg_id, value FROM inbound_messages"
 CHECK_VALID_UTF8 = """
 SELECT msg_id, try(decode(data)) IS NOT NULL AS valid FROM wire_messages
 """
+
+REDELIVERY_COUNTS = """
+SELECT msg_id, count(*) AS copies FROM inbound_messages GROUP BY msg_id HAVING count(*) > 1
+"""

@@ -80,32 +80,41 @@ def coerced_int(v):
     return None
 
 
-def verdict(text, policy="strict", fields=(("id", "int"), ("name", "string"), ("surname", "string")), count_keys=False):
-    """(reason, values) for one message."""
+ACCOUNT_FIELDS = (("id", "int"), ("name", "string"), ("surname", "string"))
+
+
+def judge(text, policy="strict", fields=ACCOUNT_FIELDS, count_keys=False):
+    """(reason, failed field, values) for one message."""
     obj = parse_object(text)
     if obj is None:
-        return "malformed", None
+        return "malformed", None, None
     values = []
     for name, kind in fields:
         if name not in obj:
-            return "missing_field", None
+            return "missing_field", name, None
         v = obj[name]
         if kind == "string":
             if not isinstance(v, str):
-                return "type_mismatch", None
+                return "type_mismatch", name, None
             values.append(v)
         elif policy == "strict":
             if not strict_int(v):
-                return "type_mismatch", None
+                return "type_mismatch", name, None
             values.append(int(v))
         else:
             c = coerced_int(v)
             if c is None:
-                return "type_mismatch", None
+                return "type_mismatch", name, None
             values.append(c)
     if count_keys and len(obj) != len(fields):
-        return "field_count", None
-    return None, tuple(values)
+        return "field_count", None, None
+    return None, None, tuple(values)
+
+
+def verdict(text, policy="strict", fields=ACCOUNT_FIELDS, count_keys=False):
+    """(reason, values) for one message."""
+    reason, _, values = judge(text, policy, fields, count_keys)
+    return reason, values
 
 
 def lenient(text):

@@ -45,6 +45,12 @@ def test_validate_coercing(spark, base, msgs):
     assert got == want
 
 
+def test_validate_strict_field(spark, base, msgs):
+    got = _bag(batch.validate_strict_field(spark, base).collect())
+    want = _bag((m["msg_id"], *oracle.judge(m["value"])[:2]) for m in msgs)
+    assert got == want
+
+
 def test_check_field_count(spark, base, msgs):
     got = _bag(batch.check_field_count(spark, base).collect())
     want = _bag((m["msg_id"], oracle.verdict(m["value"], count_keys=True)[0]) for m in msgs)
@@ -266,3 +272,32 @@ def test_event_props(spark, base):
     events = batch.read_table(spark, base, "events").select("event_id", "props").collect()
     want = _bag((r["event_id"], oracle.verdict(r["props"], fields=(("k", "int"),))[0]) for r in events)
     assert _bag(batch.validate_event_props(spark, base).collect()) == want
+
+
+def test_ordering_key_mismatch(spark, base, msgs):
+    want = Counter()
+    for m in msgs:
+        reason, values = oracle.verdict(m["value"])
+        key = m["ordering_key"]
+        if reason is None and key is not None and key != f"acct-{values[0]}":
+            want[(m["msg_id"], m["publish_time"], values[0], key)] += 1
+    assert _bag(batch.ordering_key_mismatch(spark, base).collect()) == want
+
+
+def test_redeliveries_and_wire_counts(spark, base, msgs):
+    copies = Counter(m["msg_id"] for m in msgs)
+    want = {(i, c) for i, c in copies.items() if c > 1}
+    assert {tuple(r) for r in batch.redelivery_counts(spark, base).collect()} == want
+    wire = batch.read_table(spark, base, "wire_messages").collect()
+    counts = Counter()
+    for r in wire:
+        data = bytes(r["data"])
+        try:
+            data.decode("utf-8")
+            valid = True
+        except UnicodeDecodeError:
+            valid = False
+        reason = oracle.verdict(data.decode("utf-8", errors="replace"))[0] or "accepted"
+        counts[(valid, reason)] += 1
+    got = {(r["valid_utf8"], r["reason"]): r["messages"] for r in batch.wire_reason_counts(spark, base).collect()}
+    assert got == dict(counts)
