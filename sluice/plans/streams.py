@@ -367,3 +367,30 @@ def watermarked_hourly_counts(
     log = _change_log(spark, "watermarked-counts", ["window_start"])
     log.run(counts)
     return log.current(spark, schema)
+
+
+def ingest_broker_topic(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    dead_letter_topic: str,
+    table: str,
+    checkpoint: str,
+    options: dict[str, str] | None = None,
+):
+    """Strict ingest from a Kafka topic, dead letters published to a second topic.
+
+    Starts the stream and returns its handle; rows land in ``table`` exactly
+    once, dead letters reach ``dead_letter_topic`` at least once.
+    """
+    from sluice.sinks.topics import kafka_publisher
+    from sluice.sources.tables import stream_broker_topic
+
+    job = IngestJob(
+        gate=Gate(policy=STRICT),
+        table=table,
+        dead_letters=None,
+        checkpoint=checkpoint,
+        publish_dead_letters=kafka_publisher(servers, dead_letter_topic, options),
+    )
+    return job.start(stream_broker_topic(spark, servers, topic, options), available_now=False)

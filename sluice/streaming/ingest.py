@@ -54,12 +54,14 @@ class IngestJob:
     the stored schema.  ``after_table_write`` is called with the batch id
     between the two writes of each batch, for instrumentation.  A batch read
     from fewer partitions than there are cores is first spread over them by
-    ``spread_key``.
+    ``spread_key``.  ``publish_dead_letters`` replaces the dead-letter folder
+    by another writer, such as a Kafka topic (``sluice.sinks.topics``); it is
+    called with the batch's dead letters and the batch's folder name.
     """
 
     gate: Gate
     table: str
-    dead_letters: str
+    dead_letters: str | None
     checkpoint: str | None = None
     rules: Mapping[str, str] | None = None
     with_reason: bool = False
@@ -68,6 +70,7 @@ class IngestJob:
     keep: Sequence[T.StructField] = ()
     reduce_rows: Callable[[DataFrame], DataFrame] | None = None
     spread_key: str | None = "msg_id"
+    publish_dead_letters: Callable[[DataFrame, str], None] | None = None
     reduced_schema: T.StructType | None = None
     after_table_write: Callable[[int], None] | None = None
     _ready: threading.Event = field(default_factory=threading.Event, repr=False)
@@ -133,7 +136,10 @@ class IngestJob:
             tables.write_once(rows, f"{self.table.rstrip('/')}/{name}")
             if self.after_table_write is not None:
                 self.after_table_write(batch_id)
-            tables.write_once(dead, f"{self.dead_letters.rstrip('/')}/{name}")
+            if self.publish_dead_letters is not None:
+                self.publish_dead_letters(dead, name)
+            else:
+                tables.write_once(dead, f"{self.dead_letters.rstrip('/')}/{name}")
         finally:
             labelled.unpersist()
 
@@ -145,7 +151,10 @@ class IngestJob:
             tables.append(rows, self.table)
             if self.after_table_write is not None:
                 self.after_table_write(0)
-            dead.write.mode("append").parquet(self.dead_letters)
+            if self.publish_dead_letters is not None:
+                self.publish_dead_letters(dead, "batch")
+            else:
+                dead.write.mode("append").parquet(self.dead_letters)
         finally:
             labelled.unpersist()
 
@@ -194,4 +203,6 @@ class IngestJob:
         return tables.read_back(spark, self.table, self.row_schema)
 
     def dead(self, spark: SparkSession) -> DataFrame:
+        if self.dead_letters is None:
+            raise ValueError("this job publishes its dead letters elsewhere")
         return tables.read_back(spark, self.dead_letters, self.dead_letter_schema)

@@ -178,3 +178,53 @@ def test_table_jobs_match_batch_jobs(spark, sf_small):
     assert dedup == _bag(Gate().rows(firsts))
     gain = _bag(batch.coercion_gain(spark, sf_small).select("id", F.get_json_object("value", "$.name"), F.lit(1)))
     assert streams.replay_dead_letters(spark, sf_small).count() == sum(gain.values())
+
+
+def test_dead_letter_writer_hook(spark, workdir):
+    source = _stage(spark, os.path.join(workdir, "in"))
+    seen = []
+
+    def keep(dead, name):
+        seen.extend(r["value"] for r in dead.collect())
+
+    job = _job(os.path.join(workdir, "hook"), publish_dead_letters=keep)
+    job.run(stream_messages(spark, os.path.join(workdir, "in")))
+    assert Counter(seen) == Counter(r["value"] for r in Gate().label(source).where("reason is not null").collect())
+
+
+def test_dedupe_remembers_ids_across_restarts(spark, workdir):
+    from sluice.streaming.dedupe import first_copies
+
+    rows = _rows()
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(os.path.join(workdir, "in", "a"))
+    job = _job(os.path.join(workdir, "d"))
+    folder = os.path.join(workdir, "in", "*")
+    job.run(first_copies(stream_messages(spark, folder)))
+    spark.createDataFrame(rows[:5], MESSAGE_SCHEMA).write.parquet(os.path.join(workdir, "in", "b"))
+    job.run(first_copies(stream_messages(spark, folder)))
+    assert job.rows(spark).count() == 4
+    assert job.dead(spark).count() == len(rows) - 4
+
+
+def test_running_counts_survive_restart(spark, workdir):
+    from sluice.operators.reports import hour_start, verdict
+    from sluice.streaming.aggregates import ChangeLog
+
+    _stage(spark, os.path.join(workdir, "in"), files=3)
+    schema = "window_start timestamp, reason string, messages long"
+
+    def counts():
+        labelled = Gate().reasons(stream_messages(spark, os.path.join(workdir, "in"), 1), keep=["publish_time"])
+        return labelled.groupBy(
+            hour_start(F.col("publish_time")).alias("window_start"), verdict(F.col("reason")).alias("reason")
+        ).agg(F.count(F.lit(1)).alias("messages"))
+
+    log = ChangeLog(os.path.join(workdir, "log"), ["window_start", "reason"], os.path.join(workdir, "ck"))
+    log.run(counts())
+    from pyspark.sql import types as T
+
+    st = T._parse_datatype_string(schema)
+    first = _bag(log.current(spark, st))
+    log.run(counts())
+    assert _bag(log.current(spark, st)) == first
+    assert sum(r[2] for r in first) == len(PAYLOADS)
