@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.sinks import tables
 
 BATCH_COL = "__sluice_batch"
+WRITTEN_COL = "__sluice_written"
 
 
 class ChangeLog:
@@ -39,10 +40,10 @@ class ChangeLog:
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._ready.wait()
         name = f"batch-{self._run['id']}-{batch_id:012d}"
-        tables.write_once(
-            batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long")),
-            f"{self.path.rstrip('/')}/{name}",
+        stamped = batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).withColumn(
+            WRITTEN_COL, F.current_timestamp()
         )
+        tables.write_once(stamped, f"{self.path.rstrip('/')}/{name}")
 
     def start(self, aggregated: DataFrame, available_now: bool = True) -> StreamingQuery:
         self._ready.clear()
@@ -62,13 +63,17 @@ class ChangeLog:
         self.start(aggregated).awaitTermination()
 
     def current(self, spark: SparkSession, schema) -> DataFrame:
-        """The latest value of every group."""
+        """The latest value of every group: the one its last written batch holds."""
         from pyspark.sql import types as T
 
-        full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
+        full = T.StructType(
+            list(schema.fields)
+            + [T.StructField(BATCH_COL, T.LongType()), T.StructField(WRITTEN_COL, T.TimestampType())]
+        )
         log = tables.read_back(spark, self.path, full)
         values = [c for c in schema.fieldNames() if c not in self.keys]
-        latest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("v")
+        order = F.struct(F.col(WRITTEN_COL), F.col(BATCH_COL))
+        latest = F.max_by(F.struct(*values), order).alias("v")
         return log.groupBy(*self.keys).agg(latest).select(
             *self.keys, *[F.col("v." + c).alias(c) for c in values]
         )
