@@ -120,18 +120,20 @@ def whole_int(v: Column, vtype: Column) -> Column:
     """A number, or a string holding a JSON number, whose value is whole and fits INT.
 
     Returns the INT value, or NULL when the value is fractional, out of range
-    or not a number at all.  Used by the lenient binder.
+    or not a number at all.  Used by the lenient binder.  Integer literals
+    are read directly; only fractions, exponents and numeric strings go
+    through a decimal to test wholeness.
     """
     text = as_string(v)
-    number = (
-        F.when(is_number(vtype), F.try_variant_get(v, "$", "decimal(38,18)"))
-        .when(
-            (vtype == STRING_TYPE) & text.rlike(JSON_NUMBER),
-            text.try_cast("decimal(38,18)"),
-        )
+    number = F.when(
+        vtype.startswith("DECIMAL") | vtype.isin(*FLOATING_TYPES),
+        F.try_variant_get(v, "$", "decimal(38,18)"),
+    ).when(
+        (vtype == STRING_TYPE) & text.rlike(JSON_NUMBER),
+        text.try_cast("decimal(38,18)"),
     )
     whole = (number == F.floor(number)) & number.between(INT_MIN, INT_MAX)
-    return F.when(whole, number.cast("int"))
+    return F.when(vtype == INTEGER_TYPE, as_int(v)).when(whole, number.cast("int"))
 
 
 def json_text(v: Column) -> Column:

@@ -98,7 +98,8 @@ def same_columns(left: T.StructType, right: T.StructType) -> list[str]:
     """Differences in column names and types between two schemas.
 
     Nullability is ignored: Parquet does not enforce it, so a table written
-    from non-null rows reads back nullable.  An empty list means compatible.
+    from non-null rows reads back nullable.  Column order is ignored too:
+    Parquet columns are read by name.  An empty list means compatible.
     """
     diffs = []
     lcols = {f.name: f.dataType for f in left.fields}
@@ -113,13 +114,6 @@ def same_columns(left: T.StructType, right: T.StructType) -> list[str]:
     for name, dtype in rcols.items():
         if name not in lcols:
             diffs.append(f"{name}: only in the rows ({dtype.simpleString()})")
-    if not diffs and [f.name for f in left.fields] != [f.name for f in right.fields]:
-        diffs.append(
-            "column order differs: table "
-            + ", ".join(f.name for f in left.fields)
-            + "; rows "
-            + ", ".join(f.name for f in right.fields)
-        )
     return diffs
 
 
