@@ -176,7 +176,9 @@ def ingest_fail_on_malformed(
     try:
         job.run(_message_stream(spark, base))
     except Exception as exc:  # the stream's failure is the outcome reported
-        error = str(exc).splitlines()[0][:500]
+        lines = str(exc).splitlines()
+        cause = [line for line in lines if "fail rule" in line]
+        error = (cause or lines or [type(exc).__name__])[0].strip()[:500]
     stored = job.rows(spark).agg(F.count(F.lit(1)).alias("rows_stored"))
     return stored.select(
         F.lit("failed" if error else "drained").alias("outcome"),
