@@ -228,3 +228,23 @@ def test_running_counts_survive_restart(spark, workdir):
     log.run(counts())
     assert _bag(log.current(spark, st)) == first
     assert sum(r[2] for r in first) == len(PAYLOADS)
+
+
+def test_command_line(spark, workdir):
+    from sluice.__main__ import main
+
+    _stage(spark, os.path.join(workdir, "in"))
+    out = os.path.join(workdir, "cli")
+    main(
+        [
+            "--input", os.path.join(workdir, "in"),
+            "--table", out + "/table",
+            "--dead-letters", out + "/dead",
+            "--checkpoint", out + "/ck",
+            "--policy", "coercing",
+        ]
+    )
+    job = _job(out, policy=COERCING)
+    job.dead_letters = out + "/dead"
+    assert sorted(r["id"] for r in job.rows(spark).collect()) == [1, 2, 3, 4, 9, 10]
+    assert job.dead(spark).count() == len(PAYLOADS) - 6
