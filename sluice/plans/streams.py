@@ -28,7 +28,7 @@ from sluice.sources.tables import (
     stream_wire_decoded,
     table_path,
 )
-from sluice.streaming.aggregates import ChangeLog
+from sluice.streaming.aggregates import ChangeLog, hourly_counts_with_watermark
 from sluice.streaming.dedupe import first_copies
 from sluice.streaming.ingest import IngestJob
 
@@ -359,12 +359,7 @@ def watermarked_hourly_counts(
 ) -> DataFrame:
     """Hourly counts of accepted messages; rows later than the watermark are discarded."""
     rows = Gate(policy=STRICT).rows(_message_stream(spark, base), keep=["publish_time"])
-    counts = (
-        rows.withWatermark("publish_time", delay)
-        .groupBy(F.window("publish_time", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("messages"))
-        .select(F.col("w.start").alias("window_start"), "messages")
-    )
+    counts = hourly_counts_with_watermark(rows, delay)
     schema = T.StructType([COUNT_SCHEMA["window_start"], COUNT_SCHEMA["messages"]])
     log = _change_log(spark, "watermarked-counts", ["window_start"])
     log.run(counts)

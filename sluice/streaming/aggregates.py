@@ -77,3 +77,19 @@ class ChangeLog:
         return log.groupBy(*self.keys).agg(latest).select(
             *self.keys, *[F.col("v." + c).alias(c) for c in values]
         )
+
+
+def hourly_counts_with_watermark(rows: DataFrame, delay: str, time_col: str = "publish_time") -> DataFrame:
+    """Rows per publish hour, discarding rows older than the watermark.
+
+    The watermark trails the greatest publish time seen by ``delay``.  Spark
+    judges a row late against the watermark reached by the end of the batch
+    before the one before its own, so a row whose hour had closed by then is
+    not counted, and the state of closed hours is dropped.
+    """
+    return (
+        rows.withWatermark(time_col, delay)
+        .groupBy(F.window(time_col, "1 hour").alias("w"))
+        .agg(F.count(F.lit(1)).alias("messages"))
+        .select(F.col("w.start").alias("window_start"), "messages")
+    )

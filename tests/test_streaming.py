@@ -248,3 +248,49 @@ def test_command_line(spark, workdir):
     job.dead_letters = out + "/dead"
     assert sorted(r["id"] for r in job.rows(spark).collect()) == [1, 2, 3, 4, 9, 10]
     assert job.dead(spark).count() == len(PAYLOADS) - 6
+
+
+def _write(spark, folder, rows):
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(folder)
+
+
+def _msg(i, ts, ident, name):
+    return (i, ts, None, '{"id":%d,"name":"%s","surname":"S"}' % (ident, name))
+
+
+def test_late_rows_never_overwrite_newer_state(spark, workdir):
+    from pyspark.sql import types as T
+
+    from sluice.operators.accounts import latest_state
+    from sluice.streaming.aggregates import ChangeLog
+
+    _write(spark, os.path.join(workdir, "in", "1"), [_msg(1, T0, 7, "old"), _msg(2, T0 + dt.timedelta(hours=2), 7, "new")])
+    _write(spark, os.path.join(workdir, "in", "2"), [_msg(3, T0 + dt.timedelta(hours=1), 7, "late"), _msg(4, T0, 8, "other")])
+    rows = Gate().rows(stream_messages(spark, os.path.join(workdir, "in", "*"), 1), keep=["msg_id", "publish_time"])
+    log = ChangeLog(os.path.join(workdir, "log"), ["id"], os.path.join(workdir, "ck"))
+    log.run(latest_state(rows))
+    schema = T._parse_datatype_string(
+        "id int, name string, surname string, publish_time timestamp, msg_id long"
+    )
+    got = {r["id"]: r["name"] for r in log.current(spark, schema).collect()}
+    assert got == {7: "new", 8: "other"}
+
+
+def test_watermark_discards_rows_beyond_it(spark, workdir):
+    from pyspark.sql import types as T
+
+    from sluice.streaming.aggregates import ChangeLog, hourly_counts_with_watermark
+
+    first = [_msg(i, T0 + dt.timedelta(hours=i), i, "a") for i in range(4)]
+    _write(spark, os.path.join(workdir, "in", "1"), first)
+    _write(spark, os.path.join(workdir, "in", "2"), [_msg(11, T0 + dt.timedelta(hours=2, minutes=30), 11, "in time")])
+    # Rows are judged late against the watermark of the batch before, so the
+    # late row comes two batches after the rows that moved the watermark.
+    _write(spark, os.path.join(workdir, "in", "3"), [_msg(10, T0, 10, "too late")])
+    rows = Gate().rows(stream_messages(spark, os.path.join(workdir, "in", "*"), 1), keep=["publish_time"])
+    log = ChangeLog(os.path.join(workdir, "log"), ["window_start"], os.path.join(workdir, "ck"))
+    log.run(hourly_counts_with_watermark(rows, "1 hour"))
+    schema = T._parse_datatype_string("window_start timestamp, messages long")
+    got = {r["window_start"]: r["messages"] for r in log.current(spark, schema).collect()}
+    assert got[T0] == 1
+    assert got[T0 + dt.timedelta(hours=2)] == 2
