@@ -284,8 +284,8 @@ def test_watermark_discards_rows_beyond_it(spark, workdir):
     first = [_msg(i, T0 + dt.timedelta(hours=i), i, "a") for i in range(4)]
     _write(spark, os.path.join(workdir, "in", "1"), first)
     _write(spark, os.path.join(workdir, "in", "2"), [_msg(11, T0 + dt.timedelta(hours=2, minutes=30), 11, "in time")])
-    # Rows are judged late against the watermark of the batch before, so the
-    # late row comes two batches after the rows that moved the watermark.
+    # A row is judged late against the watermark in effect during the previous
+    # batch, so the late row comes two batches after the rows that moved it.
     _write(spark, os.path.join(workdir, "in", "3"), [_msg(10, T0, 10, "too late")])
     rows = Gate().rows(stream_messages(spark, os.path.join(workdir, "in", "*"), 1), keep=["publish_time"])
     log = ChangeLog(os.path.join(workdir, "log"), ["window_start"], os.path.join(workdir, "ck"))
