@@ -125,3 +125,32 @@ def test_lenient_matches_oracle(spark, texts):
                 assert have is not None
             else:
                 assert have == expect, text
+
+
+# Byte strings mixing valid text with stray, truncated, overlong and surrogate
+# sequences, made up for the test.
+byte_parts = st.one_of(
+    st.text(max_size=4).map(lambda t: t.encode("utf-8")),
+    st.sampled_from([b"\x80", b"\xbf", b"\xc0\xaf", b"\xe0\x80\xaf", b"\xed\xa0\x80", b"\xf4\x90\x80\x80",
+                     b"\xe2\x82", b"\xf0\x9f\x98", b"\xff", b"\xef\xbb\xbf", b"\x00", b"\r\n"]),
+)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(byte_parts, max_size=6).map(b"".join), min_size=20, max_size=200))
+def test_utf8_checks_match_python(spark, blobs):
+    from pyspark.sql import functions as F
+
+    from sluice.functions.text import decode_utf8, is_valid_utf8
+
+    df = spark.createDataFrame([(i, bytearray(b)) for i, b in enumerate(blobs)], "i int, data binary")
+    rows = df.select("i", is_valid_utf8(F.col("data")).alias("ok"), decode_utf8(F.col("data")).alias("text")).collect()
+    for r in rows:
+        raw = blobs[r["i"]]
+        try:
+            raw.decode("utf-8")
+            valid = True
+        except UnicodeDecodeError:
+            valid = False
+        assert r["ok"] == valid, raw
+        assert r["text"] == raw.decode("utf-8", errors="replace"), raw
