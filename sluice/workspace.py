@@ -3,7 +3,9 @@
 Outputs and checkpoints of a job must live on storage every executor and the
 driver can reach, so the root is the session's shared checkpoint folder
 (``spark.checkpoint.dir``, or the folder given to
-``SparkContext.setCheckpointDir``).  Each call gets a new sub-folder.
+``SparkContext.setCheckpointDir``), else the session's warehouse folder,
+which a cluster also keeps on shared storage.  Each call gets a new
+sub-folder.
 """
 
 from __future__ import annotations
@@ -14,10 +16,13 @@ from pyspark.sql import SparkSession
 
 
 def root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when none is set."""
+    """The session's shared checkpoint folder, else its warehouse folder."""
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not found:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        found = f"{warehouse.rstrip('/')}/_sluice_work" if warehouse else None
     if not found:
         raise RuntimeError(
             "no shared folder for job outputs: set spark.checkpoint.dir "
