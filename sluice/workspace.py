@@ -22,7 +22,7 @@ def root(spark: SparkSession) -> str:
         found = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not found:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        found = f"{warehouse.rstrip('/')}/_sluice_work" if warehouse else None
+        found = f"{warehouse.rstrip('/')}/sluice_work" if warehouse else None
     if not found:
         raise RuntimeError(
             "no shared folder for job outputs: set spark.checkpoint.dir "
