@@ -26,6 +26,20 @@ def latest_state(rows: DataFrame) -> DataFrame:
     )
 
 
+def newest_ties(rows: DataFrame) -> DataFrame:
+    """Ids whose newest publish time carries more than one (name, surname) pair.
+
+    For such ids the newest state is decided by the message id alone, which
+    a publisher may not intend.  Two aggregations, each combined map-side:
+    pairs per (id, publish time), then the newest time per id.
+    """
+    per_time = rows.groupBy("id", "publish_time").agg(
+        F.countDistinct("name", "surname").alias("variants")
+    )
+    newest = per_time.groupBy("id").agg(F.max(F.struct("publish_time", "variants")).alias("s"))
+    return newest.where(F.col("s.variants") > 1).select("id", "s.publish_time", "s.variants")
+
+
 def first_seen(rows: DataFrame) -> DataFrame:
     """Per id: the least publish time and the number of accepted rows."""
     return rows.groupBy("id").agg(

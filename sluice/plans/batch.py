@@ -326,3 +326,8 @@ def wire_reason_counts(spark: SparkSession, base: str) -> DataFrame:
     return labelled.groupBy(
         "valid_utf8", reports.verdict(F.col("reason")).alias("reason")
     ).agg(F.count(F.lit(1)).alias("messages"))
+
+
+def latest_state_ties(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts whose newest accepted state is a tie between different names."""
+    return accounts.newest_ties(strict_rows(spark, base))

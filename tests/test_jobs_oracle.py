@@ -301,3 +301,13 @@ def test_redeliveries_and_wire_counts(spark, base, msgs):
         counts[(valid, reason)] += 1
     got = {(r["valid_utf8"], r["reason"]): r["messages"] for r in batch.wire_reason_counts(spark, base).collect()}
     assert got == dict(counts)
+
+
+def test_latest_state_ties(spark, base, msgs):
+    pairs = defaultdict(set)
+    newest = {}
+    for _, ts, ident, name, surname in _accepted(msgs):
+        pairs[(ident, ts)].add((name, surname))
+        newest[ident] = max(ts, newest.get(ident, ts))
+    want = {(i, t, len(pairs[(i, t)])) for i, t in newest.items() if len(pairs[(i, t)]) > 1}
+    assert {tuple(r) for r in batch.latest_state_ties(spark, base).collect()} == want
