@@ -43,17 +43,28 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+# Spread an input only when that multiplies the number of busy tasks by at
+# least this much; below it the shuffle costs more than the extra tasks gain.
+SPREAD_GAIN = 4
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` by ``key`` when it has fewer partitions than cores.
+    """Hash-partition a small input by ``key`` so its parse uses more cores.
 
     A Parquet row group is the smallest unit a scan can split, so a small
-    topic stored in few row groups would leave most cores idle during the
-    parse.  Large inputs already have many more splits than cores and are
-    left as they are: no shuffle is added where it buys nothing.
+    topic stored in few row groups leaves most cores idle during the parse.
+    The target is the smaller of the core count and the session's shuffle
+    partition count, and the input is spread only when it has at most a
+    quarter of that many partitions.  A large input already has many splits
+    and is left as it is, so no shuffle is added where it buys little.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
+    spark = df.sparkSession
+    target = min(
+        spark.sparkContext.defaultParallelism,
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+    )
+    if df.rdd.getNumPartitions() * SPREAD_GAIN <= target:
+        return df.repartition(target, key)
     return df
 
 
