@@ -69,8 +69,8 @@ def lenient_rows(
     # (through a generator) and then read by both the filter and the output.
     parts = []
     for i, field in enumerate(schema.fields):
-        v = F.col(gate._f(field.name))
-        t = F.col(gate._t(field.name))
+        v = gate.member(field.name)
+        t = gate.member_type(field.name)
         if isinstance(field.dataType, T.IntegerType):
             absent = v.isNull() | (t == J.NULL_TYPE)
             number = J.whole_int(v, t)

@@ -123,7 +123,7 @@ def extra_key_counts(
     messages carry it and how many of those the gate accepts.
     """
     names = [f.name for f in gate.schema.fields]
-    keys = J.top_level_keys(F.col(gate._v))
+    keys = J.top_level_keys(gate.document())
     exploded = messages.where(
         F.coalesce(F.col(reason_col) != F.lit(MALFORMED), F.lit(True))
     ).select(

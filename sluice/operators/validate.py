@@ -104,6 +104,26 @@ class Gate:
     def _t(self, name: str) -> str:
         return f"{HIDDEN_PREFIX}t_{_tag(self.value_col + chr(0) + name)}"
 
+    # -- public handles on the prepared columns --------------------------------
+    def document(self) -> Column:
+        """The parsed message (VARIANT); NULL when the text is not JSON."""
+        return _q(self._v)
+
+    def member(self, name: str) -> Column:
+        """The value under key ``name`` of the parsed message; NULL when absent."""
+        return _q(self._f(name))
+
+    def member_type(self, name: str) -> Column:
+        """JSON type string of the value under key ``name``."""
+        return _q(self._t(name))
+
+    def has_all_keys(self) -> Column:
+        """True when every schema key is present, whatever its value."""
+        present = F.lit(True)
+        for name in self.names:
+            present = present & self.member(name).isNotNull()
+        return present
+
     @property
     def names(self) -> list[str]:
         return [f.name for f in self.schema.fields]

@@ -82,10 +82,7 @@ def check_required_fields(spark: SparkSession, base: str) -> DataFrame:
     """Whether each well-formed message has every schema key, whatever its value."""
     gate = STRICT_GATE
     prepared = gate.prepare(messages(spark, base)).where(gate.is_object())
-    present = F.lit(True)
-    for name in gate.names:
-        present = present & F.col(gate._f(name)).isNotNull()
-    return prepared.select("msg_id", present.alias("ok"))
+    return prepared.select("msg_id", gate.has_all_keys().alias("ok"))
 
 
 def check_field_count(spark: SparkSession, base: str) -> DataFrame:
