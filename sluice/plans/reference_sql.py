@@ -32,3 +32,5 @@ SELECT msg_id, try(decode(data)) IS NOT NULL AS valid FROM wire_messages
 REDELIVERY_COUNTS = """
 SELECT msg_id, count(*) AS copies FROM inbound_messages GROUP BY msg_id HAVING count(*) > 1
 """
+
+SINK_SCHEMA_CHECK = "SELECT id, name, surname, created FROM legacy_account_table"

@@ -18,6 +18,7 @@ PAIRS = [
     (batch.check_valid_utf8, reference_sql.CHECK_VALID_UTF8),
     (batch.redelivery_counts, reference_sql.REDELIVERY_COUNTS),
     (streams.source_messages, reference_sql.SOURCE_MESSAGES),
+    (streams.sink_schema_check, reference_sql.SINK_SCHEMA_CHECK),
 ]
 
 
