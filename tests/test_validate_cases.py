@@ -67,6 +67,9 @@ CASES = [
     ("leading white space", ' \r\n\t{"id":1,' + AB + "}", 1, 1),
     ("text after the object", '{"id":1,' + AB + "} junk", 1, 1),
     ("two objects", '{"id":1,' + AB + '}{"id":2,' + AB + "}", 1, 1),
+    ("long surname", '{"id":1,"name":"A","surname":"' + "é" * 20000 + '"}', 1, 1),
+    ("nesting beyond the reader's limit", '{"id":1,' + AB + ',"x":' + "[" * 1500 + "]" * 1500 + "}", "malformed", "malformed"),
+    ("number beyond the reader's limit", '{"id":' + "9" * 1200 + "," + AB + "}", "malformed", "malformed"),
 ]
 
 
