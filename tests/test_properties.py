@@ -20,7 +20,8 @@ ints = st.one_of(
 )
 floats = st.floats(allow_nan=False, allow_infinity=False, width=64)
 digit_strings = st.from_regex(r"\A[+-]?[0-9]{1,12}\Z")
-scalars = st.one_of(ints, floats, st.text(max_size=8), digit_strings, st.booleans(), st.none())
+numeric_strings = st.sampled_from(["1e2", "7.0", "-0", "+7", "07", " 7", "7.5", "2147483648", "-2147483648", "1E1"])
+scalars = st.one_of(ints, floats, st.text(max_size=8), digit_strings, numeric_strings, st.booleans(), st.none())
 values = st.recursive(
     scalars,
     lambda inner: st.one_of(st.lists(inner, max_size=3), st.dictionaries(st.text(max_size=3), inner, max_size=3)),
