@@ -52,9 +52,9 @@ class IngestJob:
     typed fields.  ``reduce_rows`` turns each batch's typed rows into what is
     stored (one newest row per account, say), and ``reduced_schema`` is then
     the stored schema.  ``after_table_write`` is called with the batch id
-    between the two writes of each batch, for instrumentation.  A batch read
-    from fewer partitions than there are cores is first spread over them by
-    ``spread_key``.  ``publish_dead_letters`` replaces the dead-letter folder
+    between the two writes of each batch, for instrumentation.  A small batch
+    read from few partitions is first spread over more tasks by ``spread_key``
+    (see ``sluice.sources.tables.spread``).  ``publish_dead_letters`` replaces the dead-letter folder
     by another writer, such as a Kafka topic (``sluice.sinks.topics``); it is
     called with the batch's dead letters and the batch's folder name.
     """
