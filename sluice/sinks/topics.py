@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def to_broker_records(dead: DataFrame) -> DataFrame:
+    """Dead letters as Kafka records: the text, unchanged, as the record value."""
+    return dead.select(F.col("value").cast("string").alias("value"))
+
+
 def kafka_publisher(
     servers: str, topic: str, options: Mapping[str, str] | None = None
 ) -> Callable[[DataFrame, str], None]:
@@ -22,7 +27,7 @@ def kafka_publisher(
 
     def publish(dead: DataFrame, batch_name: str) -> None:
         writer = (
-            dead.select(F.col("value").cast("string").alias("value"))
+            to_broker_records(dead)
             .write.format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("topic", topic)

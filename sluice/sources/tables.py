@@ -121,13 +121,26 @@ def stream_wire_decoded(
     return decoded(stream_parquet(spark, path, WIRE_SCHEMA, max_files_per_trigger))
 
 
+def from_broker_records(records: DataFrame) -> DataFrame:
+    """Kafka records (``key, value, partition, offset, timestamp``) as messages.
+
+    The payload bytes are decoded as UTF-8 with replacement; the partition
+    number and the offset within it form the message id, so a redelivered
+    record keeps its id.
+    """
+    return records.select(
+        (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("msg_id"),
+        F.col("timestamp").alias("publish_time"),
+        F.col("key").cast("string").alias("ordering_key"),
+        decode_utf8(F.col("value")).alias("value"),
+    )
+
+
 def stream_broker_topic(
     spark: SparkSession, servers: str, topic: str, options: dict[str, str] | None = None
 ) -> DataFrame:
-    """A Kafka topic as a stream of ``msg_id, publish_time, value`` rows.
+    """A Kafka topic as a stream of messages (see ``from_broker_records``).
 
-    The payload bytes are decoded as UTF-8 with replacement; the record offset
-    within its partition and the partition number form the message id.
     Needs the Kafka connector on the class path.
     """
     reader = (
@@ -137,10 +150,4 @@ def stream_broker_topic(
     )
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    raw = reader.load()
-    return raw.select(
-        (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("msg_id"),
-        F.col("timestamp").alias("publish_time"),
-        F.col("key").cast("string").alias("ordering_key"),
-        decode_utf8(F.col("value")).alias("value"),
-    )
+    return from_broker_records(reader.load())

@@ -294,3 +294,25 @@ def test_watermark_discards_rows_beyond_it(spark, workdir):
     got = {r["window_start"]: r["messages"] for r in log.current(spark, schema).collect()}
     assert got[T0] == 1
     assert got[T0 + dt.timedelta(hours=2)] == 2
+
+
+def test_broker_record_mapping(spark):
+    from sluice.sinks.topics import to_broker_records
+    from sluice.sources.tables import from_broker_records
+
+    # Records shaped like the Kafka source's rows, made up for the test.
+    records = spark.createDataFrame(
+        [
+            (bytearray(b"acct-1"), bytearray(b'{"id":1,"name":"A","surname":"B"}'), 0, 5, T0),
+            (None, bytearray(b"\xff{}"), 3, 7, T0),
+        ],
+        "key binary, value binary, partition int, offset long, timestamp timestamp",
+    )
+    msgs = from_broker_records(records).collect()
+    assert [m["msg_id"] for m in msgs] == [5, 3 * (1 << 40) + 7]
+    assert msgs[0]["ordering_key"] == "acct-1" and msgs[1]["ordering_key"] is None
+    assert msgs[1]["value"] == "�{}"
+    rows = Gate().rows(from_broker_records(records)).collect()
+    assert [tuple(r) for r in rows] == [(1, "A", "B")]
+    out = to_broker_records(spark.createDataFrame([("x",), (None,)], "value string")).collect()
+    assert [r["value"] for r in out] == ["x", None]
