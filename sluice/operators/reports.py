@@ -2,10 +2,12 @@
 
 All of them are aggregations that Spark combines map-side before the
 shuffle, so a verdict or an hour holding a large share of the messages adds
-only one partial row per task.  Approximate reports use Spark's sketches
-(HyperLogLog++, KLL quantile sketches) with their error set
-well inside what the report promises.  Sketches that a very large table
-would make too many of for one task to merge are merged in two levels.
+only one partial row per task.  Approximate reports use Spark's mergeable
+HLL and KLL sketches, with their error set well inside what the report
+promises.  Where a few groups would otherwise receive one partial result
+from every task of a very large scan (sketches per hour or per verdict,
+samples per reason), the merge runs in two levels: first within groups of
+input partitions, then per group.
 """
 
 from __future__ import annotations
@@ -94,12 +96,27 @@ def length_quantiles(labelled: DataFrame, value_col: str = "value", k: int = KLL
     )
 
 
+# HLL sketch size (log2 of the bucket count): relative error about 0.8%.
+HLL_LG_K = 14
+
+
 def distinct_per_hour(
-    rows: DataFrame, key_col: str = "id", time_col: str = "publish_time", rsd: float = 0.01
+    rows: DataFrame, key_col: str = "id", time_col: str = "publish_time", lg_k: int = HLL_LG_K
 ) -> DataFrame:
-    """Approximate distinct keys per UTC hour (HyperLogLog++, relative error ``rsd``)."""
-    return rows.groupBy(hour_start(F.col(time_col)).alias("window_start")).agg(
-        F.approx_count_distinct(key_col, rsd).alias("accounts")
+    """Approximate distinct keys per UTC hour.
+
+    HLL sketches are built per hour and group of input partitions, unioned
+    per hour, then estimated, so no task merges one sketch per input
+    partition of a very large table.
+    """
+    hour = hour_start(F.col(time_col)).alias("window_start")
+    part = F.pmod(F.spark_partition_id(), F.lit(MERGE_FAN_IN)).alias("part")
+    partial = rows.groupBy(hour, part).agg(
+        F.hll_sketch_agg(F.col(key_col), lg_k).alias("sketch")
+    )
+    merged = partial.groupBy("window_start").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select(
+        "window_start", F.hll_sketch_estimate("sketch").cast("long").alias("accounts")
     )
 
 
@@ -140,13 +157,22 @@ def examples_per_reason(
 ) -> DataFrame:
     """The ``n`` smallest message ids per reason, copies of an id counted once.
 
-    A dense rank per reason with a filter ``<= n`` is planned with a group
-    limit before the shuffle, so each task sends at most ``n`` ids per
-    reason however many messages a reason holds.  Copies of one id share a
-    rank and are identical, so they are removed from the small result.
+    A dense rank with a filter ``<= n`` is planned with a group limit before
+    its shuffle, so each task sends at most ``n`` ids per group.  Ranking
+    first within groups of input partitions and then per reason keeps the
+    last merge to ``n`` rows per group, however many tasks the scan had.
+    Copies of one id share a rank and are identical, so they are removed
+    from the small result.
     """
-    w = Window.partitionBy(reason_col).orderBy(F.col(id_col).asc())
-    ranked = rejected.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= n)
+    part = F.pmod(F.spark_partition_id(), F.lit(MERGE_FAN_IN))
+    within = Window.partitionBy(reason_col, "__part").orderBy(F.col(id_col).asc())
+    first = (
+        rejected.withColumn("__part", part)
+        .withColumn("__rank", F.dense_rank().over(within))
+        .where(F.col("__rank") <= n)
+    )
+    overall = Window.partitionBy(reason_col).orderBy(F.col(id_col).asc())
+    ranked = first.withColumn("rank", F.dense_rank().over(overall)).where(F.col("rank") <= n)
     return ranked.dropDuplicates([reason_col, id_col]).select(
         F.col(reason_col).alias("reason"),
         F.col("rank").cast("int").alias("rank"),
