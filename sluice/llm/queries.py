@@ -7,13 +7,17 @@ and ``labels``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sluice.llm import records
+from sluice.llm import captures, records, token_files
 from sluice.llm.exact_duplicates import exact_duplicates
 from sluice.llm.mixing import mixture
 from sluice.llm.near_duplicates import near_duplicates
 from sluice.llm.packing import packed_sequences
+from sluice.llm.quality import text_quality
+from sluice.llm.repeats import without_repeats
 from sluice.llm.tables import stored
+from sluice.llm.vectors import near_duplicate_vectors
 from sluice.workspace import new_folder
 
 
@@ -48,3 +52,40 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     index = stored(records.record_index(spark, files), "record-index")
     found = records.token_starts(index).join(records.read_checksums(spark, files, index), ["file", "offset"])
     return found.select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of all documents under a model of the trusted ones, and which to keep."""
+    return text_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def page_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives and tell what each capture in them is."""
+    files = new_folder(spark, "archives")
+    captures.write_archives(_table(spark, folder, "pages"), files)
+    found = captures.transactions(captures.read_records(spark, files), "type", "payload_bytes", "payload_digest", "fields")
+    told = F.col("metadata.fields")
+    return found.select(
+        told["page"].cast("long").alias("page_id"),
+        "response.payload_bytes",
+        "response.payload_digest",
+        F.col("response.type").alias("record_type"),
+        told["duplicate-of"].cast("long").alias("refers_to"),
+    )
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as flat token files and count the tokens between separators."""
+    files = new_folder(spark, "tokens")
+    token_files.write_token_file(_table(spark, folder, "documents"), files)
+    return token_files.document_lengths(spark, files)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings grouped by a cosine of at least 0.9."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages of 35 words or more that occur again."""
+    return without_repeats(_table(spark, folder, "documents")).drop("kept_text")
