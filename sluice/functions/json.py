@@ -3,9 +3,9 @@
 Every function here returns a ``Column`` made of built-in expressions, so the
 checks run inside whole-stage code generation with no Python worker.
 
-Why VARIANT rather than ``from_json``: ``from_json`` turns numbers and objects
+Why VARIANT rather than a struct: ``from_json`` with a struct turns numbers and objects
 into strings when the target is a string, accepts repeated keys and cannot
-tell a missing key from a JSON ``null``.  ``try_parse_json`` is a strict
+tell a missing key from a JSON ``null``.  Read as VARIANT it is a strict
 RFC 8259 reader (no single quotes, unquoted keys, trailing commas, leading
 zeros, raw control characters, byte-order marks or repeated keys at any
 depth), returns NULL instead of failing, and keeps the JSON type of every
@@ -35,9 +35,25 @@ INT_MIN = -2147483648
 INT_MAX = 2147483647
 
 
+# The reader's own limits on lengths are lifted: they would make a valid message
+# malformed because of its size.  That on nesting, 1,000 levels, stays, since the
+# reader recurses and a hostile message could overflow an executor's stack.
+READER_OPTIONS = {
+    "maxStringLen": str(INT_MAX),
+    "maxNumLen": str(INT_MAX),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+
 def parse(text: Column) -> Column:
     """Strict JSON parse; NULL for NULL text or anything that is not JSON."""
-    return F.try_parse_json(text)
+    return F.from_json(text, "variant", READER_OPTIONS)
+
+
+def literal(text: Column, name: str) -> Column:
+    """The value under top-level key ``name`` as it is written in ``text``."""
+    return F.from_json(text, "map<string,string>", READER_OPTIONS)[name]
 
 
 def key_path(name: str) -> str:
@@ -120,22 +136,21 @@ def whole_int(v: Column, vtype: Column) -> Column:
     """A number, or a string holding a JSON number, whose value is whole and fits INT.
 
     Returns the INT value, or NULL when the value is fractional, out of range
-    or not a number at all.  Used by the lenient binder.  Integer literals
-    are read directly; only fractions, exponents and numeric strings go
-    through a decimal to test wholeness.
+    or not a number at all.  Used by the lenient binder.  Integer literals are
+    read directly; others are judged by their digits and exponent, as a cast
+    would round them first.
     """
-    text = as_string(v)
-    number = F.when(
-        vtype.startswith("DECIMAL") | vtype.isin(*FLOATING_TYPES),
-        F.try_variant_get(v, "$", "decimal(38,18)"),
-    ).when(
-        (vtype == STRING_TYPE) & text.rlike(JSON_NUMBER),
-        text.try_cast("decimal(38,18)"),
-    )
-    whole = (number == F.floor(number)) & number.between(INT_MIN, INT_MAX)
-    return F.when(vtype == INTEGER_TYPE, as_int(v)).when(whole, number.cast("int"))
-
-
-def json_text(v: Column) -> Column:
-    """The JSON text of a variant value (numbers and booleans as written)."""
-    return F.to_json(v)
+    text = F.when(vtype == STRING_TYPE, as_string(v)).when(is_number(vtype), F.to_json(v))
+    before, after = F.regexp_extract(text, r"^-?([0-9]+)", 1), F.regexp_extract(text, r"\.([0-9]+)", 1)
+    exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1)
+    exponent = F.when(exponent == "", F.lit(0)).otherwise(exponent.try_cast("int"))
+    digits = F.concat(before, after)
+    leading = F.rtrim(digits, F.lit("0"))
+    # the value is the leading digits followed by so many zeros
+    zeros = exponent.cast("long") - F.length(after) + F.length(digits) - F.length(leading)
+    leading = F.ltrim(leading, F.lit("0"))
+    fits = (zeros >= 0) & (F.length(leading) + zeros <= 10)
+    size = F.when(fits, F.rpad(leading, (F.length(leading) + zeros).cast("int"), F.lit("0")).cast("long"))
+    value = F.when(leading == "", F.lit(0)).otherwise(F.when(text.startswith("-"), -size).otherwise(size))
+    whole = text.rlike(JSON_NUMBER) & value.between(INT_MIN, INT_MAX)
+    return F.when(vtype == INTEGER_TYPE, as_int(v)).when(whole, value.cast("int"))

@@ -29,10 +29,6 @@ DISPOSITIONS = (DEAD_LETTER, DROP, FAIL)
 
 DEFAULT_RULES = {reason: DEAD_LETTER for reason in REASONS}
 
-# A rule set names at most one disposition per reason; anything larger is not
-# a rule table and is refused rather than pulled to the driver.
-MAX_RULES = 64
-
 
 def rules_from_table(rules: DataFrame, rule_set: str) -> dict[str, str]:
     """The reason-to-disposition map of ``rule_set`` in a rules table."""
@@ -40,13 +36,10 @@ def rules_from_table(rules: DataFrame, rule_set: str) -> dict[str, str]:
         rules.where(F.col("rule_set") == F.lit(rule_set))
         .select("reason", "disposition")
         .distinct()
-        .limit(MAX_RULES + 1)
         .collect()
     )
     if not rows:
         raise ValueError(f"no rules for rule set {rule_set!r}")
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule set {rule_set!r} has more than {MAX_RULES} rules")
     out: dict[str, str] = {}
     for r in rows:
         if r["reason"] in out and out[r["reason"]] != r["disposition"]:

@@ -17,7 +17,7 @@ from sluice.operators.parse import lenient_rows
 from sluice.operators.route import disposition, rules_from_table
 from sluice.operators.validate import COERCING, STRICT, Gate, accepted_text, rejected
 from sluice.schema import PROPS_SCHEMA, schema_from_specs
-from sluice.sources.tables import decoded, read_table, spread
+from sluice.sources.tables import decoded, read_table
 
 MESSAGES = "inbound_messages"
 WIRE = "wire_messages"
@@ -28,13 +28,13 @@ COERCING_GATE = Gate(policy=COERCING)
 
 
 def messages(spark: SparkSession, base: str) -> DataFrame:
-    """The message topic, spread over the cores when stored in few row groups."""
-    return spread(read_table(spark, base, MESSAGES), "msg_id")
+    """The message topic."""
+    return read_table(spark, base, MESSAGES)
 
 
 def wire(spark: SparkSession, base: str) -> DataFrame:
-    """The byte topic, spread over the cores when stored in few row groups."""
-    return spread(read_table(spark, base, WIRE), "msg_id")
+    """The byte topic."""
+    return read_table(spark, base, WIRE)
 
 
 def _reasons(spark: SparkSession, base: str, gate: Gate) -> DataFrame:

@@ -175,10 +175,11 @@ def ingest_fail_on_malformed(
     error = None
     try:
         job.run(_message_stream(spark, base))
-    except Exception as exc:  # the stream's failure is the outcome reported
-        lines = str(exc).splitlines()
-        cause = [line for line in lines if "fail rule" in line]
-        error = (cause or lines or [type(exc).__name__])[0].strip()[:500]
+    except Exception as exc:  # a stop by a fail rule is the outcome reported
+        cause = [line for line in str(exc).splitlines() if "fail rule" in line]
+        if not cause:
+            raise
+        error = cause[0].strip()
     stored = job.rows(spark).agg(F.count(F.lit(1)).alias("rows_stored"))
     return stored.select(
         F.lit("failed" if error else "drained").alias("outcome"),

@@ -28,10 +28,6 @@ PROPS_SCHEMA = T.StructType([T.StructField("k", T.IntegerType(), False)])
 # Names used in declared-schema tables for the two supported field types.
 SPEC_TYPES = {"int": T.IntegerType(), "string": T.StringType()}
 
-# A declared schema is configuration; refuse absurdly wide ones instead of
-# pulling an unbounded table onto the driver.
-MAX_DECLARED_FIELDS = 1000
-
 
 class UnsupportedSchemaError(ValueError):
     """The schema has a field type the gate cannot check."""
@@ -68,15 +64,10 @@ def schema_from_specs(specs: DataFrame, schema_name: str) -> T.StructType:
         .select("position", "field_name", "field_type")
         .distinct()
         .orderBy("position")
-        .limit(MAX_DECLARED_FIELDS + 1)
         .collect()
     )
     if not rows:
         raise UnsupportedSchemaError(f"no fields declared for schema {schema_name!r}")
-    if len(rows) > MAX_DECLARED_FIELDS:
-        raise UnsupportedSchemaError(
-            f"schema {schema_name!r} declares more than {MAX_DECLARED_FIELDS} fields"
-        )
     positions = [r["position"] for r in rows]
     if len(set(positions)) != len(positions):
         raise UnsupportedSchemaError(

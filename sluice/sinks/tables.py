@@ -1,9 +1,10 @@
 """Append-only Parquet tables and dead-letter folders.
 
-A table is a folder of Parquet files.  Batch appends add files at the top;
-each micro-batch of a stream writes its own sub-folder named after the
-streaming query's id and the batch id.  Readers take every file under the
-folder (``recursiveFileLookup``) with the declared schema, and skip the
+A table is a folder of Parquet files.  Every write has a sub-folder of its
+own, named like a partition (``load=...``), so that any Parquet reader sees
+all rows, with a column ``load`` that tells where each came from; that of a
+micro-batch holds the streaming query's id and the batch id.  ``read_back``
+leaves this column out (``recursiveFileLookup``).  Readers skip the
 hidden ``_SUCCESS`` markers and ``_temporary`` folders of uncommitted writes.
 
 A micro-batch that is replayed after a failure finds its sub-folder already
@@ -16,12 +17,17 @@ of replacing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from sluice.schema import same_columns
 
+# Folders of single writes, in the form of a partition.
+LOAD = "load="
+
 DEAD_LETTER_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 DEAD_LETTER_WITH_REASON = T.StructType(
     [T.StructField("value", T.StringType()), T.StructField("reason", T.StringType())]
@@ -56,8 +62,10 @@ def existing_schema(spark: SparkSession, path: str) -> T.StructType | None:
         return None
     try:
         return spark.read.option("recursiveFileLookup", "true").parquet(path).schema
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
 
 
 def check_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
@@ -79,7 +87,7 @@ def check_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
 def append(df: DataFrame, path: str) -> None:
     """Append ``df`` to the table at ``path``, creating it from ``df``'s schema if absent."""
     check_schema(df.sparkSession, path, df.schema)
-    df.write.mode("append").parquet(path)
+    df.write.parquet(f"{path.rstrip('/')}/{LOAD}{uuid.uuid4().hex}")
 
 
 def write_once(df: DataFrame, path: str) -> bool:

@@ -43,32 +43,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-# Spread an input only when that at least doubles the number of busy tasks.
-# Parsing JSON runs at a few MB/s per core, an order of magnitude slower than
-# a shuffle moves the same bytes, so doubling the parsing tasks pays for it.
-SPREAD_GAIN = 2
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a small input by ``key`` so its parse uses more cores.
-
-    A Parquet row group is the smallest unit a scan can split, so a small
-    topic stored in few row groups leaves most cores idle during the parse.
-    The target is the smaller of the core count and the session's shuffle
-    partition count, and the input is spread only when it has at most half
-    that many partitions.  A large input already has many splits
-    and is left as it is, so no shuffle is added where it buys little.
-    """
-    spark = df.sparkSession
-    target = min(
-        spark.sparkContext.defaultParallelism,
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-    )
-    if df.rdd.getNumPartitions() * SPREAD_GAIN <= target:
-        return df.repartition(target, key)
-    return df
-
-
 def decoded(wire: DataFrame, data_col: str = "data", value_col: str = "value") -> DataFrame:
     """Replace the byte payload by its UTF-8 text, other columns passing through."""
     cols = [F.col(c) for c in wire.columns if c != data_col]

@@ -34,9 +34,8 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.operators.route import check_rules, enforce
 from sluice.operators.validate import Gate, visible
 from sluice.sinks import tables
-from sluice.sources.tables import spread
 
-BATCH_PREFIX = "batch-"
+BATCH_PREFIX = tables.LOAD
 _ROW = "__sluice_row_"
 
 
@@ -52,9 +51,7 @@ class IngestJob:
     typed fields.  ``reduce_rows`` turns each batch's typed rows into what is
     stored (one newest row per account, say), and ``reduced_schema`` is then
     the stored schema.  ``after_table_write`` is called with the batch id
-    between the two writes of each batch, for instrumentation.  A small batch
-    read from few partitions is first spread over more tasks by ``spread_key``
-    (see ``sluice.sources.tables.spread``).  ``publish_dead_letters`` replaces the dead-letter folder
+    between the two writes of each batch, for instrumentation.  ``publish_dead_letters`` replaces the dead-letter folder
     by another writer, such as a Kafka topic (``sluice.sinks.topics``); it is
     called with the batch's dead letters and the batch's folder name.
     """
@@ -69,7 +66,6 @@ class IngestJob:
     describe_col: str | None = "msg_id"
     keep: Sequence[T.StructField] = ()
     reduce_rows: Callable[[DataFrame], DataFrame] | None = None
-    spread_key: str | None = "msg_id"
     publish_dead_letters: Callable[[DataFrame, str], None] | None = None
     reduced_schema: T.StructType | None = None
     after_table_write: Callable[[int], None] | None = None
@@ -104,8 +100,6 @@ class IngestJob:
         Only the input columns, the reason and the typed values are cached,
         not the parsed documents.
         """
-        if self.spread_key and self.spread_key in batch.columns:
-            batch = spread(batch, self.spread_key)
         labelled = self.gate.label(batch)
         if self.rules is not None:
             what = None
@@ -154,7 +148,7 @@ class IngestJob:
             if self.publish_dead_letters is not None:
                 self.publish_dead_letters(dead, "batch")
             else:
-                dead.write.mode("append").parquet(self.dead_letters)
+                tables.append(dead, self.dead_letters)
         finally:
             labelled.unpersist()
 

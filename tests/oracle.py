@@ -16,7 +16,6 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
 # Stands for a number rendered as text, whose exact spelling is not compared.
-NUMBER_TEXT = object()
 
 
 class Repeated(ValueError):
@@ -27,6 +26,16 @@ class _Int(int):
     """An integer written without fraction or exponent."""
 
 
+class _Float(float):
+    """Any other number."""
+
+
+def _as_written(kind, value, text):
+    number = kind(value)
+    number.text = text
+    return number
+
+
 def _pairs(items):
     seen = {}
     for k, v in items:
@@ -41,7 +50,7 @@ def _reject_constant(name):
 
 
 _decoder = json.JSONDecoder(
-    object_pairs_hook=_pairs, parse_int=lambda s: _Int(int(s)), parse_constant=_reject_constant
+    object_pairs_hook=_pairs, parse_int=lambda s: _as_written(_Int, int(s), s), parse_float=lambda s: _as_written(_Float, s, s), parse_constant=_reject_constant
 )
 
 
@@ -152,7 +161,7 @@ def lenient(text):
         elif isinstance(v, bool):
             names.append("true" if v else "false")
         elif _is_number(v):
-            names.append(NUMBER_TEXT)
+            names.append(v.text)
         else:
             return None
     return ident, names[0], names[1]

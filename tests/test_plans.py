@@ -16,7 +16,7 @@ def _plan(df) -> str:
 
 
 def _parses(plan: str) -> int:
-    return plan.count("parse_json") + plan.count("parseJson") + plan.count("ParseJson")
+    return plan.count("from_json(VariantType") + plan.count("from_json(variant")
 
 
 @pytest.mark.parametrize(

@@ -68,8 +68,10 @@ CASES = [
     ("text after the object", '{"id":1,' + AB + "} junk", 1, 1),
     ("two objects", '{"id":1,' + AB + '}{"id":2,' + AB + "}", 1, 1),
     ("long surname", '{"id":1,"name":"A","surname":"' + "é" * 20000 + '"}', 1, 1),
-    ("nesting beyond the reader's limit", '{"id":1,' + AB + ',"x":' + "[" * 1500 + "]" * 1500 + "}", "malformed", "malformed"),
-    ("number beyond the reader's limit", '{"id":' + "9" * 1200 + "," + AB + "}", "malformed", "malformed"),
+    ("deep nesting", '{"id":1,' + AB + ',"x":' + "[" * 900 + "]" * 900 + "}", 1, 1),
+    ("nesting that could overflow a stack", '{"id":1,' + AB + ',"x":' + "[" * 1500 + "]" * 1500 + "}", "malformed", "malformed"),
+    ("long number", '{"id":' + "9" * 1200 + "," + AB + "}", "type_mismatch", "type_mismatch"),
+    ("very long surname", '{"id":1,"name":"A","surname":"' + "b" * 21_000_000 + '"}', 1, 1),
 ]
 
 
