@@ -3,9 +3,9 @@
 Outputs and checkpoints of a job must live on storage every executor and the
 driver can reach, so the root is the session's shared checkpoint folder
 (``spark.checkpoint.dir``, or the folder given to
-``SparkContext.setCheckpointDir``), else the session's warehouse folder,
-which a cluster also keeps on shared storage.  Each call gets a new
-sub-folder.
+``SparkContext.setCheckpointDir``).  A local session without one uses its
+warehouse folder; on a cluster that may be a local disk, so there it is an
+error.  Each call gets a new sub-folder.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ from pyspark.sql import SparkSession
 
 
 def root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, else its warehouse folder."""
+    """The session's shared checkpoint folder; for a local session, else its warehouse folder."""
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not found:
+    master = spark.sparkContext.master
+    if not found and master.startswith("local") and not master.startswith("local-cluster"):
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
         found = f"{warehouse.rstrip('/')}/sluice_work" if warehouse else None
     if not found:
