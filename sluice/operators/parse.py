@@ -1,10 +1,9 @@
-"""Typed projections of messages.
+"""Lenient binding of messages to typed rows.
 
-``typed_rows`` reads the accepted messages of a gate as typed records: the
-values come from the same parse as the verdict, so a row exists exactly when
-the gate accepts it.  ``lenient_rows`` binds messages the way a forgiving
-object mapper would: it skips what cannot bind, defaults a missing id to 0
-and renders numbers and booleans given as names as their JSON text.
+``lenient_rows`` binds messages the way a forgiving object mapper would: it
+skips what cannot bind, defaults a missing id to 0 and renders numbers and
+booleans given as names as their JSON text.  Rows that a gate accepts come
+from ``Gate.rows``.
 """
 
 from __future__ import annotations
@@ -16,29 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions import json as J
-from sluice.operators.validate import COERCING, STRICT, Gate
+from sluice.operators.validate import STRICT, Gate
 from sluice.schema import ACCOUNT_SCHEMA
 
-
-def typed_rows(
-    messages: DataFrame,
-    policy: str = STRICT,
-    schema: T.StructType = ACCOUNT_SCHEMA,
-    keep: Sequence[str] = (),
-    count_keys: bool = False,
-) -> DataFrame:
-    """Typed rows of the messages ``policy`` accepts, after the ``keep`` columns."""
-    return Gate(schema, policy, count_keys).rows(messages, keep)
-
-
-def strict_rows(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    return typed_rows(messages, STRICT, keep=keep)
-
-
-def coerced_rows(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    return typed_rows(messages, COERCING, keep=keep)
-
-
 _BOUND = "__sluice_bound_"
 
 

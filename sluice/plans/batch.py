@@ -261,8 +261,12 @@ def accepted_per_account(spark: SparkSession, base: str) -> DataFrame:
 
 
 def account_history(spark: SparkSession, base: str, account_id: int = 4242) -> DataFrame:
-    """Every strictly accepted message of one account."""
-    return accounts.history(strict_rows(spark, base), account_id)
+    """Every strictly accepted message of one account.
+
+    A strict id stands in the text digit by digit, so other texts are left out unparsed.
+    """
+    mentioned = messages(spark, base).where(F.col("value").contains(str(account_id)))
+    return accounts.history(STRICT_GATE.rows(mentioned, keep=["msg_id", "publish_time"]), account_id)
 
 
 def new_accounts(spark: SparkSession, base: str) -> DataFrame:

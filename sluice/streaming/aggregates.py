@@ -24,11 +24,14 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.sinks import tables
 
 BATCH_COL = "__sluice_batch"
-WRITTEN_COL = "__sluice_written"
 
 
 class ChangeLog:
-    """A streaming aggregate written as a change log and read back as a table."""
+    """A streaming aggregate written as a change log and read back as a table.
+
+    A log belongs to one checkpoint, whose batch ids order its changes; a new
+    checkpoint needs a new ``path``.
+    """
 
     def __init__(self, path: str, keys: Sequence[str], checkpoint: str) -> None:
         self.path = path
@@ -40,9 +43,7 @@ class ChangeLog:
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._ready.wait()
         name = f"batch-{self._run['id']}-{batch_id:012d}"
-        stamped = batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).withColumn(
-            WRITTEN_COL, F.current_timestamp()
-        )
+        stamped = batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
         tables.write_once(stamped, f"{self.path.rstrip('/')}/{name}")
 
     def start(self, aggregated: DataFrame, available_now: bool = True) -> StreamingQuery:
@@ -66,14 +67,10 @@ class ChangeLog:
         """The latest value of every group: the one its last written batch holds."""
         from pyspark.sql import types as T
 
-        full = T.StructType(
-            list(schema.fields)
-            + [T.StructField(BATCH_COL, T.LongType()), T.StructField(WRITTEN_COL, T.TimestampType())]
-        )
+        full = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
         log = tables.read_back(spark, self.path, full)
         values = [c for c in schema.fieldNames() if c not in self.keys]
-        order = F.struct(F.col(WRITTEN_COL), F.col(BATCH_COL))
-        latest = F.max_by(F.struct(*values), order).alias("v")
+        latest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("v")
         return log.groupBy(*self.keys).agg(latest).select(
             *self.keys, *[F.col("v." + c).alias(c) for c in values]
         )
