@@ -7,8 +7,9 @@
    pruning), and the lists of all shards are united.
 4. Each vector looks for its range: greedily from the shard's medoid, then
    outward for as long as similar vectors turn up.
-5. A sample of vectors is compared with all others.  If the search found too
-   few of their links, it is repeated with more overlap.
+5. One vector in a hundred is compared with all others.  If the search found
+   too few of the links of each, it is repeated with more overlap.  Where none
+   of them has a link, this is measured on near copies added for the purpose.
 
 Only true similarities count, so no wrong link can arise.
 """
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 
 from sluice.llm.tables import connected, groups, in_groups, stored
 
-SHARD, SHARD_BLOCK, MOST_LEADERS, AUDITED = 400, 1500, 4096, 500
+SHARD, SHARD_BLOCK, MOST_LEADERS = 400, 1500, 4096
+#: Audited are ids divisible by ``EVERY``, so many at a time; near copies are made of ``COPIED`` vectors at least.
+EVERY, ASKED, COPIED = 100, 4000, 1000
 #: Neighbours kept for each vector, and how much nearer (in squared distance) to one of them another may be.
 DEGREE, SPREAD = 16, 1.44
 #: Range search goes on through vectors this far below the threshold.
@@ -44,7 +47,7 @@ def _matrix(column: pa.Array, dim: int) -> np.ndarray:
 
 def _leaders(classes: DataFrame, count: int, dim: int, seed: int) -> np.ndarray:
     """At most ``MOST_LEADERS`` vectors of a sample; near ones are left out, so that no dense group has several."""
-    sample = classes.orderBy(F.xxhash64(F.lit(seed), "node")).limit(min(count, MOST_LEADERS)).select("embedding").toArrow()
+    sample = classes.orderBy(F.xxhash64(F.lit(seed), "embedding")).limit(min(count, MOST_LEADERS)).select("embedding").toArrow()
     found = _matrix(sample.column(0).combine_chunks(), dim)
     near = np.triu(found @ found.T > 0.7, 1)
     keep = np.ones(len(found), dtype=bool)
@@ -196,20 +199,59 @@ def _searched(classes: DataFrame, leaders: np.ndarray, overlap: int, threshold:
     return stored(in_groups(members.join(near, "node"), "part").mapInArrow(_search(dim, threshold), "node long, links long, root long"), "links")
 
 
-def _true_links(classes: DataFrame, dim: int, threshold: float, seed: int) -> DataFrame:
-    """Links of ``AUDITED`` sampled vectors, from comparing them with all."""
-    sample = classes.orderBy(F.xxhash64(F.lit(seed + 1), "node")).limit(AUDITED).select("node", "embedding").toArrow()
-    asked, node = _matrix(sample.column("embedding").combine_chunks(), dim), sample.column("node").to_numpy()
-
+def _compared(asked: np.ndarray, node: np.ndarray, threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(node), dtype=np.int64)
         for batch in batches:
-            if batch.num_rows:
-                alike = _matrix(batch.column("embedding"), dim) @ asked.T >= threshold
-                total += (alike & (batch.column("node").to_numpy()[:, None] != node)).T @ batch.column("copies").to_numpy()
+            for at in range(0, batch.num_rows, 1000):
+                some = batch.slice(at, 1000)
+                alike = _matrix(some.column("embedding"), asked.shape[1]) @ asked.T >= threshold
+                total += some.column("copies").to_numpy() @ (alike & (some.column("node").to_numpy()[:, None] != node))
         yield pa.record_batch([pa.array(node), pa.array(total)], names=["node", "links"])
 
-    return classes.mapInArrow(run, "node long, links long").groupBy("node").agg(F.sum("links").alias("true_links"))
+    return run
+
+
+def _true_links(classes: DataFrame, dim: int, threshold: float) -> DataFrame:
+    """``(node, true_links)`` of the audited vectors that have links, from comparing them with all, block by block."""
+    blocks = math.ceil(classes.where("audited").count() / ASKED)
+    found = classes.where("false").select("node", F.lit(0).cast("long").alias("links"))
+    for block in range(blocks):
+        asked = classes.where("audited").where(F.pmod(F.xxhash64("node"), F.lit(blocks)) == block).select("node", "embedding").toArrow().combine_chunks()
+        if asked.num_rows:
+            run = _compared(_matrix(asked.column("embedding").combine_chunks(), dim), asked.column("node").to_numpy(), threshold)
+            found = found.union(stored(classes.mapInArrow(run, "node long, links long"), "audit"))
+    return stored(found.groupBy("node").agg(F.sum("links").alias("true_links")).where("true_links > 0"), "audit")
+
+
+def _beside(vectors: np.ndarray, alike: float, seed: int) -> np.ndarray:
+    """For each unit vector one with the cosine ``alike`` to it, in a random direction."""
+    aside = np.random.default_rng(seed).normal(size=vectors.shape)
+    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    return alike * vectors + math.sqrt(max(1 - alike**2, 0)) * aside
+
+
+def _with_near_copies(classes: DataFrame, count: int, dim: int, threshold: float) -> DataFrame:
+    """``classes`` and, for some of them, a vector barely similar enough; those are the audited ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                node = batch.column("node").to_numpy()
+                made = _beside(_matrix(batch.column("embedding"), dim), min(threshold + 1e-6, 1.0), int(node[0]))
+                yield pa.record_batch([pa.array(-1 - node), pa.array(np.ones_like(node)), pa.array(list(made), pa.list_(pa.float64()))], names=["node", "copies", "embedding"])
+
+    some = F.pmod(F.xxhash64("embedding"), F.lit(1_000_000)) < math.ceil(1_000_000 * max(1 / EVERY, COPIED / count))
+    near = classes.where(some).select("node", "embedding").mapInArrow(run, "node long, copies long, embedding array<double>")
+    return stored(classes.withColumn("audited", some).unionByName(near.withColumn("audited", F.lit(False))), "vectors")
+
+
+def _least_overlap(leaders: np.ndarray, sample: np.ndarray, threshold: float, recall: float, seed: int) -> int:
+    """How many shards each vector must join so that barely similar ones have one in common often enough."""
+    ranks = [np.argsort(np.argsort(-x @ leaders.T, axis=1), axis=1) for x in (sample, _beside(sample, threshold, seed))]
+    common = np.maximum(*ranks).min(axis=1) + 1  # the overlap from which on a pair meets
+    return int(np.sort(common)[math.ceil(recall * len(common)) - 1])
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, overlap: int = 3, recall: float = 0.98, seed: int = 1) -> DataFrame:
@@ -222,29 +264,41 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, overlap:
     A vector that is NULL, empty or all zeros, or holds a NULL or non-finite
     component, is linked with nothing, and so is one without an id, which has
     no component and is kept.  Short vectors are filled with zeros.  Repeated
-    rows count as one vector each; an id given to different vectors stands for
-    one of them.
+    rows count as one vector each; an id given to different vectors is judged
+    with each of them.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     unfit = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     fit = rows.where(F.col("vec_id").isNotNull() & ~unfit & F.exists("embedding", lambda x: x != 0))
-    classes = fit.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).dropDuplicates(["node"])
-    classes = stored(classes.select("node", "copies", "embedding"), "vectors")
+    audited = F.max(F.col("vec_id") % EVERY == 0).alias("audited")
+    classes = fit.groupBy("embedding").agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"), audited)
+    classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "vectors")
     count, dim = classes.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     leaders = _leaders(classes, math.ceil(count / SHARD), dim, seed)
-    truth = stored(_true_links(classes, dim, threshold, seed), "audit")
+    sample = classes.orderBy(F.xxhash64(F.lit(seed + 1), "embedding")).limit(COPIED).select("embedding").toArrow()
+    overlap = max(overlap, _least_overlap(leaders, _matrix(sample.column(0).combine_chunks(), dim), threshold, recall, seed))
+    plain = trial = classes.select("node", "copies", "embedding", "audited")
+    truth = _true_links(trial, dim, threshold)
+    if truth.isEmpty():
+        trial = _with_near_copies(plain, count, dim, threshold)
+        truth = _true_links(trial, dim, threshold)
     while True:
-        found = _searched(classes, leaders, min(overlap, len(leaders)), threshold)
+        found = _searched(trial.drop("audited"), leaders, min(overlap, len(leaders)), threshold)
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        seen, there = truth.join(links, "node").agg(F.sum(F.least("links", "true_links")), F.sum("true_links")).first()
-        if overlap >= len(leaders) or seen >= recall * there:
+        share = F.least(F.coalesce("links", F.lit(0)) / F.col("true_links"), F.lit(1.0))
+        if overlap >= len(leaders) or truth.join(links, "node", "left").agg(F.avg(share)).first()[0] >= recall:
             break
         overlap *= 2
+    if trial is not plain:
+        found = _searched(plain.drop("audited"), leaders, min(overlap, len(leaders)), threshold)
+        links = found.groupBy("node").agg(F.sum("links").alias("links"))
     component = connected(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    links = links.join(component, "node", "left").select("node", "links", F.coalesce("component", "node").alias("component_id"))
-    by_vector = classes.join(links, "node").select("embedding", "component_id", (F.col("links") + F.col("copies") - 1).alias("n_links"), F.lit(True).alias("fit"))
+    links = links.join(component, "node", "left").select("node", "links", F.coalesce("component", "node").alias("component"))
+    by_vector = stored(classes.join(links, "node").select("embedding", "least_id", "component", (F.col("links") + F.col("copies") - 1).alias("n_links")), "found")
+    least = by_vector.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    by_vector = by_vector.join(least, "component").select("embedding", "component_id", "n_links", F.lit(True).alias("fit"))
     found = rows.withColumn("fit", F.col("vec_id").isNotNull()).join(by_vector, ["embedding", "fit"], "left")
     own = F.when(F.col("vec_id").isNotNull(), F.coalesce("component_id", "vec_id"))
     return found.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), own.alias("component_id"), F.coalesce(F.col("vec_id") == own, F.lit(True)).alias("kept"))

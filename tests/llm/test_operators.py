@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sluice.llm import captures, records, token_files
+from sluice.llm import captures, records, token_files, vectors
 from sluice.llm.exact_duplicates import exact_duplicates
 from sluice.llm.mixing import mixed, mixture
 from sluice.llm.near_duplicates import near_duplicates
@@ -201,7 +201,7 @@ def test_vectors(spark):
     crowd = base[50] + rng.normal(size=(150, 16)) * 0.05
     made = [(i, v.tolist()) for i, v in enumerate(np.concatenate([base, near, crowd, base[:3]]))]
     odd = [None, [], [0.0] * 16, [None, *[1.0] * 15], [float("nan")] * 16, [float("inf"), *[1.0] * 15]]
-    vectors = spark.createDataFrame([*made, *((900 + i, v) for i, v in enumerate(odd)), (None, made[0][1])], "vec_id long, embedding array<double>")
+    table = spark.createDataFrame([*made, *((900 + i, v) for i, v in enumerate(odd)), (None, made[0][1])], "vec_id long, embedding array<double>")
     unit = np.array([v for _, v in made])
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     linked = unit @ unit.T >= 0.9
@@ -209,7 +209,29 @@ def test_vectors(spark):
     root = _components(range(len(made)), zip(*map(np.ndarray.tolist, np.nonzero(linked))))
     want = {(i, int(linked[i].sum()), root[i], root[i] == i) for i in range(len(made))}
     want |= {(900 + i, 0, 900 + i, True) for i in range(len(odd))} | {(None, 0, None, True)}
-    assert {tuple(r) for r in near_duplicate_vectors(vectors).collect()} == want
+    assert {tuple(r) for r in near_duplicate_vectors(table).collect()} == want
+
+
+def test_rare_similar_vectors_beside_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SHARD", 5)  # as many shards as a large table has
+    rng = np.random.default_rng(6)
+    base = rng.normal(size=(1500, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = rng.normal(size=(150, 64))
+    aside -= (aside * base[:150]).sum(axis=1, keepdims=True) * base[:150]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    pairs = 0.901 * base[:150] + np.sqrt(1 - 0.901**2) * aside
+    crowd = base[200] + rng.normal(size=(800, 64)) * 0.01
+    made = np.concatenate([base, pairs, crowd]).tolist()
+    # no id is divisible by 100, so that no audited vector has a link
+    got = near_duplicate_vectors(spark.createDataFrame([(100 * i + 1, v) for i, v in enumerate(made)], "vec_id long, embedding array<double>")).collect()
+    assert sum(r.n_links > 0 for r in got if 150_000 < r.vec_id < 165_000) >= 0.96 * 150
+
+
+def test_an_id_with_two_vectors(spark):
+    made = [(1, [1.0, 0.0, 0.0]), (1, [0.0, 1.0, 0.0]), (2, [1.0, 0.1, 0.0]), (3, [0.1, 1.0, 0.0]), (4, [0.0, 0.0, 1.0])]
+    got = near_duplicate_vectors(spark.createDataFrame(made, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 1, 1, False), (4, 0, 4, True)]
 
 
 def test_archives(spark, workdir):
