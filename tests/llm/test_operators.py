@@ -20,7 +20,7 @@ from sluice.llm.exact_duplicates import exact_duplicates
 from sluice.llm.mixing import mixed, mixture
 from sluice.llm.near_duplicates import near_duplicates
 from sluice.llm.packing import Bins, packed_sequences
-from sluice.llm.quality import kneser_ney, text_quality
+from sluice.llm.quality import ORDER, text_costs, text_quality
 from sluice.llm.repeats import without_repeats
 from sluice.llm.tokens import tokenizer_text
 from sluice.llm.vectors import near_duplicate_vectors
@@ -251,12 +251,51 @@ def test_archives(spark, workdir):
         assert again or bytes(r.response.payload) == html[page]
 
 
+def _kneser_ney(texts):
+    """The probability of an n-gram's last word, and the n-grams of a text."""
+    marked = lambda t: ["<s>"] * (ORDER - 1) + WORD.findall(t) + ["</s>"]
+    grams = lambda t: [tuple(marked(t)[i : i + ORDER]) for i in range(len(marked(t)) - ORDER + 1)]
+    levels = {ORDER: Counter(g for t in texts for g in grams(t))}
+    for k in range(ORDER - 1, 0, -1):
+        levels[k] = Counter(g[1:] for g in levels[k + 1])
+
+    def taken(level, n):
+        c = Counter(level.values())
+        if not (c[1] and c[2] and c[3]):
+            return 0.5
+        k, y = min(n, 3), c[1] / (c[1] + 2 * c[2])
+        return min(max(k - (k + 1) * y * c[k + 1] / c[k], 0.1), k - 0.1)
+
+    def p(gram):
+        if not gram:
+            return 1 / (len(levels[1]) + 1)
+        level = levels[len(gram)]
+        beside = [n for g, n in level.items() if g[:-1] == gram[:-1]]
+        if not beside:
+            return p(gram[1:])
+        n = level.get(gram, 0)
+        return ((n - taken(level, n) if n else 0) + sum(taken(level, n) for n in beside) * p(gram[1:])) / sum(beside)
+
+    return p, grams
+
+
+def test_text_costs(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice("abcdefghij") * rng.choice([1, 1, 2]) for _ in range(rng.randrange(1, 60))) for _ in range(40)]
+    p, grams = _kneser_ney(texts[:25])
+    level = {g[-1] for t in texts for g in grams(t)} | {"never seen"}
+    assert sum(p(("a",) * (ORDER - 1) + (w,)) for w in level) == pytest.approx(1)
+    docs = spark.createDataFrame([*((i, t, "en") for i, t in enumerate(texts)), (90, "a zz zz", None), (91, " ", "en"), (92, None, "en")], DOCS.split(", source")[0]).repartition(3)
+    got = {r.doc_id: r.cost for r in text_costs(docs, docs.where("doc_id < 25")).collect()}
+    want = {i: -sum(np.log(p(g)) for g in grams(t)) for i, t in [*enumerate(texts), (90, "a zz zz")]}
+    assert got == pytest.approx(want | {91: 0, 92: 0})
+
+
 def test_quality(spark):
-    p = kneser_ney(np.random.default_rng(1).poisson(1.0, (6, 6, 6)))
-    assert np.allclose(p.sum(axis=-1), 1) and (p > 0).all()
     rng = random.Random(2)
-    plain = lambda: " ".join(rng.choice(["river", "stone", "the", "walks", "under", "green", "of"]) for _ in range(80)) + "."
+    plain = lambda: " ".join(rng.choice(["river", "stone", "the", "walks", "under", "green", "of", "walking", "kingdom"]) for _ in range(80)) + "."
     texts = [plain() for _ in range(300)] + [plain().upper().replace(" ", "!! ") for _ in range(40)]
+    texts += ["walkingdom " * 80] * 3  # one word over and over, made of parts of trusted words
     docs = spark.createDataFrame([(i, t, "en" if i % 2 else "xx") for i, t in enumerate(texts)] + [(900, None, "en"), (901, "", None), (None, "the stone", None)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(i, 1, 0) for i in range(1, 200, 2)], "doc_id long, quality int, toxic int")
     kept = {r.doc_id: r.kept for r in text_quality(docs, labels).collect()}
