@@ -6,16 +6,18 @@ and ``labels``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import captures, records, token_files
+from sluice.llm import captures, chat, records, token_files
 from sluice.llm.exact_duplicates import exact_duplicates
 from sluice.llm.mixing import mixture
+from sluice.llm.negatives import hard_negatives
 from sluice.llm.near_duplicates import near_duplicates
 from sluice.llm.packing import packed_sequences
 from sluice.llm.quality import text_quality
 from sluice.llm.repeats import without_repeats
+from sluice.llm.runs import collapsed_runs
 from sluice.llm.tables import stored
 from sluice.llm.vectors import near_duplicate_vectors
 from sluice.workspace import new_folder
@@ -89,3 +91,45 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages of 35 words or more that occur again."""
     return without_repeats(_table(spark, folder, "documents")).drop("kept_text")
+
+
+def _more_repetitive(best: Column, run: Column) -> Column:
+    """Of equally repetitive runs the first one stays; fractions are compared as whole numbers."""
+    return F.when(best.isNull() | (run.length * best.period > best.length * run.period), run).otherwise(best)
+
+
+def periodic_documents(docs: DataFrame) -> DataFrame:
+    """The runs of each document: their number, the most repetitive one, and digests of all and of the text without them."""
+    line = F.transform("runs", lambda x: F.concat_ws(",", x.start, x.length, x.period))
+    none = F.lit(None).cast("struct<start: long, length: long, period: long>")
+    found = collapsed_runs(docs).withColumn("best", F.reduce("runs", none, _more_repetitive))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(line, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def hard_negative_vectors(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of one vector in a hundred, for vectors of whole numbers."""
+    found = hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+    return found.withColumns({x: F.col(x).cast("long") for x in ("positive_score", "negative_score")})
+
+
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """Write all chats as training examples and tell what the files hold."""
+    files = new_folder(turns.sparkSession, "examples")
+    chat.write_examples(chat.reply_examples(turns), files)
+    said = F.array_join(F.transform("turns", lambda x: F.concat(x.role, F.lit("\n"), x.text, F.lit("\n"))), "")
+    learned = F.array_join("learned", "")
+    return chat.read_chats(turns.sparkSession, files).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
