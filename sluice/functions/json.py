@@ -51,9 +51,19 @@ def parse(text: Column) -> Column:
     return F.from_json(text, "variant", READER_OPTIONS)
 
 
-def literal(text: Column, name: str) -> Column:
-    """The value under top-level key ``name`` as it is written in ``text``."""
-    return F.from_json(text, "map<string,string>", READER_OPTIONS)[name]
+# A number outside strings, with what lies between it and the last one.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r'\G([^"0-9-]*+(?:' + _STRING + r'[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def number_text(text: Column, name: str) -> Column:
+    """The number under top-level key ``name`` as it is written in ``text``.
+
+    JSON readers turn numbers into values, which changes their text (``1e2``,
+    ``1.50``, ``-0``), so every number is put in quotes before reading.
+    """
+    quoted = F.regexp_replace(text, _NUMBER, '$1"$2"')
+    return F.from_json(quoted, "map<string,string>", READER_OPTIONS)[name]
 
 
 def key_path(name: str) -> str:

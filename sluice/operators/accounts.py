@@ -2,8 +2,9 @@
 
 Inputs are typed rows (``id, name, surname`` plus, where needed,
 ``msg_id, publish_time``) and the destination table (``id, name, surname``).
-Every operator aggregates per id before it joins, so a very popular account
-is collapsed map-side into one row per task and never skews a join.
+Messages are aggregated per id before they are joined, so a very popular
+account is collapsed map-side into one row per task.  The destination may hold
+many rows of one id; joins to it rely on Spark to split such a partition.
 """
 
 from __future__ import annotations
@@ -93,13 +94,12 @@ def duplicates(destination: DataFrame) -> DataFrame:
     )
 
 
-def merge_latest(destination: DataFrame, latest: DataFrame) -> DataFrame:
-    """The destination with every merged id's rows replaced by its newest state.
+def reconcile(rows: DataFrame, destination: DataFrame) -> DataFrame:
+    """Distinct ``(id, name, surname)`` that were accepted and are stored unequally often.
 
-    Rows of ids that are not merged stay exactly as they are, copies kept.
+    Both inputs are counted in one aggregation, so neither is joined.
     """
-    merged = latest.select("id", "name", "surname")
-    kept = destination.select("id", "name", "surname").join(
-        merged.select("id"), "id", "left_anti"
-    )
-    return kept.unionByName(merged)
+    sent = rows.select("id", "name", "surname", F.lit(1).alias("sent"), F.lit(0).alias("stored"))
+    stored = destination.select("id", "name", "surname", F.lit(0), F.lit(1))
+    counts = sent.union(stored).groupBy("id", "name", "surname")
+    return counts.agg(F.sum("sent").alias("sent"), F.sum("stored").alias("stored")).where("sent <> stored")

@@ -21,12 +21,12 @@ from sluice.schema import ACCOUNT_SCHEMA
 _BOUND = "__sluice_bound_"
 
 
-def _lenient_text(v: Column, vtype: Column, literal: Column) -> tuple[Column, Column]:
-    """(binds, value) for a name field under lenient binding."""
+def _lenient_text(v: Column, vtype: Column, number: Column) -> tuple[Column, Column]:
+    """(binds, value) for a name field under lenient binding; ``number`` is read only where it is one."""
     absent = v.isNull() | (vtype == J.NULL_TYPE)
-    scalar = (vtype == J.STRING_TYPE) | J.is_number(vtype) | (vtype == J.BOOLEAN_TYPE)
-    value = F.when(vtype == J.STRING_TYPE, J.as_string(v)).when(scalar, literal)
-    return absent | scalar, value
+    plain = vtype.isin(J.STRING_TYPE, J.BOOLEAN_TYPE)
+    value = F.when(plain, J.as_string(v)).when(J.is_number(vtype), number)
+    return absent | plain | J.is_number(vtype), value
 
 
 def lenient_rows(
@@ -56,7 +56,7 @@ def lenient_rows(
             ok = absent | number.isNotNull()
             value = F.when(absent, F.lit(0)).otherwise(number)
         else:
-            ok, value = _lenient_text(v, t, J.literal(F.col(gate.value_col), field.name))
+            ok, value = _lenient_text(v, t, J.number_text(F.col(gate.value_col), field.name))
             value = value.cast("string")
         parts += [F.coalesce(ok, F.lit(False)).alias(f"{_BOUND}ok{i}"), value.alias(f"{_BOUND}v{i}")]
     bound = prepared.select(*[F.col(c) for c in keep], gate.is_object().alias(_BOUND + "obj"), F.inline(F.array(F.struct(*parts))))

@@ -3,7 +3,7 @@
 Each job takes a Spark session and the folder holding the tables, and
 returns a DataFrame; nothing is collected.  The message topic is
 ``inbound_messages`` (text payloads), the byte topic ``wire_messages``, the
-destination ``account_table``.
+destination ``account_table``, and the broker's own records ``topic_records``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.text import is_valid_utf8
-from sluice.operators import accounts, reports
+from sluice.operators import accounts, reports, timeline
 from sluice.operators.parse import lenient_rows
 from sluice.operators.route import disposition, rules_from_table
 from sluice.operators.validate import COERCING, STRICT, Gate, accepted_text, rejected
@@ -22,6 +22,7 @@ from sluice.sources.tables import decoded, read_table
 MESSAGES = "inbound_messages"
 WIRE = "wire_messages"
 DESTINATION = "account_table"
+RECORDS = "topic_records"
 
 STRICT_GATE = Gate(policy=STRICT)
 COERCING_GATE = Gate(policy=COERCING)
@@ -285,10 +286,28 @@ def destination_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return accounts.duplicates(destination(spark, base))
 
 
-def upsert_latest_accounts(spark: SparkSession, base: str) -> DataFrame:
-    """The destination after merging the newest accepted state of each account."""
-    latest = accounts.latest_state(strict_rows(spark, base))
-    return accounts.merge_latest(destination(spark, base), latest)
+def account_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Every name and surname that each account had, and from when to when."""
+    return timeline.versions(strict_rows(spark, base))
+
+
+def reconcile_destination(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts as accepted that the destination stores more or less often than they were sent."""
+    return accounts.reconcile(strict_rows(spark, base), destination(spark, base))
+
+
+# -- topics compared and measured ------------------------------------------------
+
+
+def topic_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Messages of the byte topic that contradict what the text topic had last said at their time."""
+    said = STRICT_GATE.rows(decoded(wire(spark, base)), keep=["msg_id", "publish_time"])
+    return timeline.conflicts(said, strict_rows(spark, base))
+
+
+def watermark_lag(spark: SparkSession, base: str) -> DataFrame:
+    """How many records of each topic arrive how many hours behind the newest, to choose a watermark delay."""
+    return timeline.lag_behind_newest(read_table(spark, base, RECORDS))
 
 
 # -- data-quality reports ------------------------------------------------------

@@ -8,18 +8,26 @@ wrote, read back.  The message topic is replayed as a file stream.
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from sluice import workspace
 from sluice.operators import accounts
+from sluice.operators.erasure import without_account
 from sluice.operators.reports import hour_start, verdict
 from sluice.operators.route import rules_from_table
 from sluice.operators.validate import COERCING, STRICT, Gate
 from sluice.plans.batch import DESTINATION, MESSAGES, WIRE, messages, strict_rows
 from sluice.schema import ACCOUNT_SCHEMA, PROPS_SCHEMA, schema_from_specs
 from sluice.sinks import tables
+from sluice.sinks.days import DAY, DailyTable
+from sluice.sinks.merged import MergedTable
+from sluice.sources.replay import arrivals
 from sluice.sources.tables import (
     MESSAGE_SCHEMA,
     read_table,
@@ -333,38 +341,94 @@ def streaming_latest_account_state(spark: SparkSession, base: str) -> DataFrame:
     return log.current(spark, STATE_SCHEMA).drop("msg_id")
 
 
-def streaming_upsert_accounts(spark: SparkSession, base: str) -> DataFrame:
+def _destination(spark: SparkSession, base: str, label: str) -> MergedTable:
+    """A destination to merge into, which starts as a snapshot of the account table."""
+    table = MergedTable(workspace.new_folder(spark, label) + "/table")
+    table.fill(read_table(spark, base, DESTINATION))
+    return table
+
+
+def upsert_latest_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the newest accepted state of each account into the destination."""
+    table = _destination(spark, base, "upsert")
+    table.merge(accounts.latest_state(strict_rows(spark, base)), "upsert")
+    return table.read(spark).select(*ACCOUNT_SCHEMA.fieldNames())
+
+
+def streaming_upsert_accounts(spark: SparkSession, base: str, parts: int = 3) -> DataFrame:
     """Streaming merge of the newest accepted state per account into the destination.
 
-    Each micro-batch is validated once: rejected messages go to dead letters
-    as in the strict ingest, and the batch's newest state per account is
-    appended to a state log.  The destination is a snapshot of the account
-    table merged, per id, with the newest state in the log, so a late message
-    older than the stored state never overwrites it.
+    The topic arrives in ``parts`` parts.  Each micro-batch is validated once:
+    rejected messages go to dead letters as in the strict ingest, and the
+    batch's newest state per account is merged into the destination, where a
+    late message never replaces a newer state.
     """
+    table = _destination(spark, base, "streaming-upsert")
     job = _job(
         spark,
-        "upsert",
+        "streaming-upsert",
         Gate(policy=STRICT),
         keep=(STATE_SCHEMA["msg_id"], STATE_SCHEMA["publish_time"]),
         reduce_rows=accounts.latest_state,
-        reduced_schema=STATE_SCHEMA,
+        write_rows=table.merge,
     )
-    job.run(_message_stream(spark, base))
-    latest = accounts.latest_state(job.rows(spark))
-    return accounts.merge_latest(read_table(spark, base, DESTINATION), latest)
+    for path in _arrivals(spark, base, "streaming-upsert", parts):
+        job.run(stream_messages(spark, path))
+    return table.read(spark).select(*ACCOUNT_SCHEMA.fieldNames())
+
+
+def _arrivals(spark: SparkSession, base: str, label: str, parts: int) -> Iterator[str]:
+    folder = workspace.new_folder(spark, label) + "/topic"
+    return arrivals(spark, table_path(base, MESSAGES), MESSAGE_SCHEMA, folder, parts)
 
 
 def watermarked_hourly_counts(
-    spark: SparkSession, base: str, delay: str = "2 hours"
+    spark: SparkSession, base: str, delay: str = "2 hours", parts: int = 8
 ) -> DataFrame:
-    """Hourly counts of accepted messages; rows later than the watermark are discarded."""
-    rows = Gate(policy=STRICT).rows(_message_stream(spark, base), keep=["publish_time"])
-    counts = hourly_counts_with_watermark(rows, delay)
-    schema = T.StructType([COUNT_SCHEMA["window_start"], COUNT_SCHEMA["messages"]])
+    """Hourly counts of accepted messages; rows later than the watermark are discarded.
+
+    The topic arrives in ``parts`` parts.  A message is left out if its hour
+    had ended ``delay`` before the newest accepted message of the parts before.
+    """
     log = _change_log(spark, "watermarked-counts", ["window_start"])
-    log.run(counts)
-    return log.current(spark, schema)
+    for path in _arrivals(spark, base, "watermarked-counts", parts):
+        rows = Gate(policy=STRICT).rows(stream_messages(spark, path), keep=["publish_time"])
+        log.run(hourly_counts_with_watermark(rows, delay))
+    return log.current(spark, T.StructType([COUNT_SCHEMA["window_start"], COUNT_SCHEMA["messages"]]))
+
+
+# -- upkeep of stored data ---------------------------------------------------------
+
+
+def backfill_day(spark: SparkSession, base: str, day: str = "2026-05-06") -> DataFrame:
+    """Ingest one publish day again under the coercing policy, in a destination kept by day."""
+    home = workspace.new_folder(spark, "backfill")
+    stored = DailyTable(f"{home}/table", f"{home}/dead_letters")
+    stored.append(messages(spark, base), Gate(policy=STRICT))
+    stored.replace(messages(spark, base), Gate(policy=COERCING), datetime.date.fromisoformat(day))
+    return stored.rows(spark).select(DAY, *ACCOUNT_SCHEMA.fieldNames())
+
+
+def erase_account(spark: SparkSession, base: str, account_id: int = 4242) -> DataFrame:
+    """Write the archive, the destination and the dead letters without one account.
+
+    The dead letters are those of a strict ingest, kept with their ordering
+    key so that they can be told by it.  Returns the archive read back.
+    """
+    home = workspace.new_folder(spark, "erase")
+    job = _job(spark, "erase-ingest", Gate(policy=STRICT), dead_letter_cols=("ordering_key", "value"))
+    job.run(_message_stream(spark, base))
+    left = {
+        "archive": without_account(messages(spark, base), account_id),
+        "destination": read_table(spark, base, DESTINATION).where(~F.col("id").eqNullSafe(account_id)),
+        "dead_letters": without_account(job.dead(spark), account_id),
+    }
+    for name, rows in left.items():
+        tables.append(rows, f"{home}/{name}")
+    return tables.read_back(spark, f"{home}/archive", MESSAGE_SCHEMA)
+
+
+# -- brokers -------------------------------------------------------------------------
 
 
 def ingest_broker_topic(
@@ -375,7 +439,7 @@ def ingest_broker_topic(
     table: str,
     checkpoint: str,
     options: dict[str, str] | None = None,
-):
+) -> StreamingQuery:
     """Strict ingest from a Kafka topic, dead letters published to a second topic.
 
     Starts the stream and returns its handle; rows land in ``table`` exactly

@@ -49,6 +49,10 @@ def decoded(wire: DataFrame, data_col: str = "data", value_col: str = "value") -
     return wire.select(*cols, decode_utf8(F.col(data_col)).alias(value_col))
 
 
+#: New files that one micro-batch takes, in bytes; a single larger file is one batch.
+BATCH_BYTES = 4 << 30
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -74,10 +78,16 @@ def stream_parquet(
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read every Parquet file under ``path`` as a stream with a declared schema."""
+    """Read every Parquet file under ``path`` as a stream with a declared schema.
+
+    A micro-batch takes ``max_files_per_trigger`` files, or by default as many
+    as ``BATCH_BYTES`` allow.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     return reader.parquet(stream_path(spark, path))
 
 

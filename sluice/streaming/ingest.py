@@ -7,10 +7,10 @@
 
 The same job runs on a stream (``start``) and on a table (``run_batch``).
 Each micro-batch is labelled once and cached, so the two writes share one
-parse; the cache holds one bounded micro-batch (bound it with
-``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` on the source) and spills to
-disk under memory pressure.  A lost executor only costs recomputing its part
-of the batch from the source files.
+parse; the cache holds one micro-batch, which the sources bound by bytes, and
+spills to disk under memory pressure.  A lost executor only costs recomputing
+its part of the batch from the source files.  A table may have any size, so
+``run_batch`` caches nothing and reads it once for each output.
 
 Writes are idempotent per micro-batch (see ``sluice.sinks.tables``), and the
 streaming checkpoint records which batches finished, so stopping the job at
@@ -22,6 +22,7 @@ exactly once.
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -35,7 +36,6 @@ from sluice.operators.route import check_rules, enforce
 from sluice.operators.validate import Gate, visible
 from sluice.sinks import tables
 
-BATCH_PREFIX = tables.LOAD
 _ROW = "__sluice_row_"
 
 
@@ -51,13 +51,17 @@ class IngestJob:
     typed fields.  ``reduce_rows`` turns each batch's typed rows into what is
     stored (one newest row per account, say), and ``reduced_schema`` is then
     the stored schema.  ``after_table_write`` is called with the batch id
-    between the two writes of each batch, for instrumentation.  ``publish_dead_letters`` replaces the dead-letter folder
-    by another writer, such as a Kafka topic (``sluice.sinks.topics``); it is
-    called with the batch's dead letters and the batch's folder name.
+    between the two writes of each batch, for instrumentation.
+
+    ``table`` is a folder or the name of a catalog table.  ``write_rows``
+    replaces it by another writer, such as a merge into a destination
+    (``sluice.sinks.merged``), and ``publish_dead_letters`` the dead-letter
+    folder, by a Kafka topic (``sluice.sinks.topics``), say.  Both are called
+    with the batch's rows and a name that only this batch has.
     """
 
     gate: Gate
-    table: str
+    table: str | None
     dead_letters: str | None
     checkpoint: str | None = None
     rules: Mapping[str, str] | None = None
@@ -66,6 +70,7 @@ class IngestJob:
     describe_col: str | None = "msg_id"
     keep: Sequence[T.StructField] = ()
     reduce_rows: Callable[[DataFrame], DataFrame] | None = None
+    write_rows: Callable[[DataFrame, str], None] | None = None
     publish_dead_letters: Callable[[DataFrame, str], None] | None = None
     reduced_schema: T.StructType | None = None
     after_table_write: Callable[[int], None] | None = None
@@ -89,16 +94,17 @@ class IngestJob:
 
     def check(self, spark: SparkSession) -> None:
         """Refuse to start when the existing table has other columns."""
-        tables.check_schema(spark, self.table, self.row_schema)
+        if self.write_rows is None:
+            tables.check_schema(spark, self.table, self.row_schema)
         if self.rules is not None:
             check_rules(self.rules)
 
     # -- one batch -------------------------------------------------------------
     def _split(self, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Label a batch once and return (cached labels, typed rows, dead letters).
+        """Label a batch and return (labels, typed rows, dead letters).
 
-        Only the input columns, the reason and the typed values are cached,
-        not the parsed documents.
+        The labels hold the input columns, the reason and the typed values,
+        not the parsed documents; where they are cached, the batch is parsed once.
         """
         labelled = self.gate.label(batch)
         if self.rules is not None:
@@ -109,10 +115,8 @@ class IngestJob:
         names = self.gate.names
         typed = [c.alias(_ROW + n) for c, n in zip(self.gate.values(), names)]
         keep = [F.col(c) for c in visible(labelled) if c != "reason"]
-        cached = labelled.select(*keep, F.col("reason"), *typed).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        rows = cached.where(F.col("reason").isNull()).select(
+        labelled = labelled.select(*keep, F.col("reason"), *typed)
+        rows = labelled.where(F.col("reason").isNull()).select(
             *[F.col(f.name) for f in self.keep], *[F.col(_ROW + n).alias(n) for n in names]
         )
         if self.reduce_rows is not None:
@@ -120,37 +124,34 @@ class IngestJob:
         dead_cols = [F.col(c) for c in self.dead_letter_cols]
         if self.with_reason:
             dead_cols.append(F.col("reason"))
-        dead = cached.where(F.col("reason").isNotNull()).select(*dead_cols)
-        return cached, rows, dead
+        dead = labelled.where(F.col("reason").isNotNull()).select(*dead_cols)
+        return labelled, rows, dead
+
+    def _write(self, rows: DataFrame, dead: DataFrame, name: str, batch_id: int) -> None:
+        if self.write_rows is not None:
+            self.write_rows(rows, name)
+        else:
+            tables.write_load(rows, self.table, name)
+        if self.after_table_write is not None:
+            self.after_table_write(batch_id)
+        if self.publish_dead_letters is not None:
+            self.publish_dead_letters(dead, name)
+        else:
+            tables.write_load(dead, self.dead_letters, name)
 
     def write_batch(self, batch: DataFrame, batch_id: int, run_id: str) -> None:
         labelled, rows, dead = self._split(batch)
+        labelled.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            name = f"{BATCH_PREFIX}{run_id}-{batch_id:012d}"
-            tables.write_once(rows, f"{self.table.rstrip('/')}/{name}")
-            if self.after_table_write is not None:
-                self.after_table_write(batch_id)
-            if self.publish_dead_letters is not None:
-                self.publish_dead_letters(dead, name)
-            else:
-                tables.write_once(dead, f"{self.dead_letters.rstrip('/')}/{name}")
+            self._write(rows, dead, f"{run_id}-{batch_id:012d}", batch_id)
         finally:
             labelled.unpersist()
 
     def run_batch(self, messages: DataFrame) -> None:
         """Ingest a table once: append its rows and dead letters."""
         self.check(messages.sparkSession)
-        labelled, rows, dead = self._split(messages)
-        try:
-            tables.append(rows, self.table)
-            if self.after_table_write is not None:
-                self.after_table_write(0)
-            if self.publish_dead_letters is not None:
-                self.publish_dead_letters(dead, "batch")
-            else:
-                tables.append(dead, self.dead_letters)
-        finally:
-            labelled.unpersist()
+        _, rows, dead = self._split(messages)
+        self._write(rows, dead, uuid.uuid4().hex, 0)
 
     # -- streaming -------------------------------------------------------------
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
