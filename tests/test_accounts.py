@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter
 
 from sluice.operators import accounts
+from sluice.sinks.merged import MergedTable
 
 T0 = dt.datetime(2026, 5, 4, 12, 0, 0)
 ROWS = "msg_id long, publish_time timestamp, id int, name string, surname string"
@@ -34,7 +35,7 @@ def test_newest_state_and_ties(spark):
     assert ties == [(7, T0, 2)]
 
 
-def test_changes_new_and_merge(spark):
+def test_changes_new_and_merge(spark, workdir):
     rows = spark.createDataFrame(
         [
             (1, T0, 1, "Ann", "Lee"),
@@ -53,7 +54,10 @@ def test_changes_new_and_merge(spark):
     assert changes == {(2, "bo", "Kim"), (3, "Cy", "Park ")}
     new = {(r["id"], r["messages"]) for r in accounts.new_accounts(rows, dest).collect()}
     assert new == {(4, 1)}
-    merged = _bag(accounts.merge_latest(dest, latest))
+    table = MergedTable(f"{workdir}/table", buckets=3)
+    table.fill(dest)
+    table.merge(latest, "first")
+    merged = _bag(table.read(spark).select("id", "name", "surname"))
     assert merged == Counter(
         {(1, "Ann", "Lee"): 1, (2, "bo", "Kim"): 1, (3, "Cy", "Park "): 1, (4, "Di", "Ng"): 1, (5, "Ed", "Fox"): 2}
     )

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
+from bisect import bisect_right
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import pytest
 
-from sluice.plans import batch
+from sluice.plans import batch, streams
 from tests import oracle
 
 FOLDERS = ["sf0.001", "odd"]
@@ -102,7 +106,9 @@ def test_classify_laws(spark, base):
         if r["strict_reason"] is None:
             assert r["coercing_reason"] is None
         if r["strict_reason"] != r["coercing_reason"]:
-            assert (r["strict_reason"], r["coercing_reason"]) == ("type_mismatch", None)
+            # once the id can be read, a later field may be what is wrong
+            assert r["strict_reason"] == "type_mismatch"
+            assert r["coercing_reason"] in (None, "missing_field", "type_mismatch")
 
 
 def test_routes_partition_the_input(spark, base, msgs):
@@ -164,7 +170,7 @@ def test_accounts_against_destination(spark, base, msgs):
 
     merged = Counter(d for d in dest if d[0] not in latest)
     merged.update((i, *p) for i, p in latest.items())
-    assert _bag(batch.upsert_latest_accounts(spark, base).collect()) == merged
+    assert _bag(streams.upsert_latest_accounts(spark, base).collect()) == merged
 
 
 def test_accepted_per_account_and_history(spark, base, msgs):
@@ -308,3 +314,115 @@ def test_latest_state_ties(spark, base, msgs):
         newest[ident] = max(ts, newest.get(ident, ts))
     want = {(i, t, len(pairs[(i, t)])) for i, t in newest.items() if len(pairs[(i, t)]) > 1}
     assert {tuple(r) for r in batch.latest_state_ties(spark, base).collect()} == want
+
+
+def test_account_versions(spark, base, msgs):
+    by_account = defaultdict(set)
+    for i, time, ident, *state in _accepted(msgs):
+        by_account[ident].add((time, i, *state))
+    want = set()
+    for ident, rows in by_account.items():
+        runs = [list(run) for _, run in groupby(sorted(rows), key=lambda r: r[2:])]
+        ends = [run[0][0] for run in runs[1:]] + [None]
+        want |= {(ident, n, *run[0][2:], run[0][0], end, len(run)) for n, (run, end) in enumerate(zip(runs, ends), 1)}
+    got = [tuple(r) for r in batch.account_versions(spark, base).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
+def test_topic_conflicts(spark, base, msgs):
+    known = defaultdict(list)
+    for i, time, ident, *state in _accepted(msgs):
+        known[ident].append((time, i, *state))
+    for rows in known.values():
+        rows.sort()
+    want = set()
+    for r in batch.read_table(spark, base, "wire_messages").collect():
+        reason, values = oracle.verdict(bytes(r["data"]).decode("utf-8", errors="replace"))
+        if reason is None:
+            rows = known[values[0]]
+            at = bisect_right(rows, r["publish_time"], key=lambda x: x[0])
+            if at and rows[at - 1][2:] != tuple(values[1:]):
+                want.add((r["msg_id"], *values, *rows[at - 1][2:], rows[at - 1][0]))
+    got = [tuple(r) for r in batch.topic_conflicts(spark, base).collect()]
+    assert want and len(got) == len(want) and set(got) == want
+
+
+def test_watermark_lag(spark, base):
+    records = batch.read_table(spark, base, "topic_records").select("topic", "arrival_time", "publish_time").collect()
+    want = Counter()
+    for topic in {r["topic"] for r in records}:
+        newest = None
+        of_topic = sorted((r for r in records if r["topic"] == topic), key=lambda r: r["arrival_time"])
+        for _, together in groupby(of_topic, key=lambda r: r["arrival_time"]):
+            together = [r["publish_time"] for r in together]
+            for time in together:
+                want[(topic, max((newest or time) - time, dt.timedelta()) // dt.timedelta(hours=1))] += 1
+            newest = max([*together, newest or together[0]])
+    assert {(r["topic"], r["lag_hours"]): r["records"] for r in batch.watermark_lag(spark, base).collect()} == want
+
+
+def test_reconcile_destination(spark, base, msgs):
+    sent = Counter(tuple(r[2:]) for r in _accepted(msgs))
+    stored = _bag(batch.destination(spark, base).collect())
+    want = {(*k, sent[k], stored[k]) for k in sent | stored if sent[k] != stored[k]}
+    assert {tuple(r) for r in batch.reconcile_destination(spark, base).collect()} == want
+
+
+def test_backfill_day(spark, base, msgs):
+    want = Counter()
+    for m in msgs:
+        day = m["publish_time"].date()
+        reason, values = oracle.verdict(m["value"], "coercing" if day == dt.date(2026, 5, 6) else "strict")
+        if reason is None:
+            want[(day, *values)] += 1
+    assert _bag(streams.backfill_day(spark, base).collect()) == want
+
+
+def test_erase_account(spark, base, msgs):
+    want = Counter()
+    for m in msgs:
+        reason, values = oracle.verdict(m["value"], "coercing")
+        named = re.search(r"(?<![0-9])4242(?![0-9])", m["value"] or "")
+        if m["ordering_key"] != "acct-4242" and not named and not (reason is None and values[0] == 4242):
+            want[(m["msg_id"], m["publish_time"], m["ordering_key"], m["value"])] += 1
+    assert 0 < sum(want.values()) < len(msgs)
+    assert _bag(streams.erase_account(spark, base).collect()) == want
+
+
+def test_watermarked_hourly_counts(spark, base, msgs):
+    parts, newest, want, late = 4, None, Counter(), 0
+    for k in range(parts):
+        times = []
+        for i, m in enumerate(msgs):
+            if i * parts // len(msgs) == k and oracle.verdict(m["value"])[0] is None:
+                times.append(m["publish_time"])
+        for time in times:
+            hour = time.replace(minute=0, second=0, microsecond=0)
+            if newest is None or hour + dt.timedelta(hours=1) > newest - dt.timedelta(hours=2):
+                want[hour] += 1
+            else:
+                late += 1
+        newest = max([*times, newest or times[0]])
+    assert late
+    got = streams.watermarked_hourly_counts(spark, base, parts=parts).collect()
+    assert {r["window_start"]: r["messages"] for r in got} == want
+
+
+def test_verdicts_side_by_side(spark, base, msgs):
+    pairs, gain, specs = Counter(), Counter(), Counter()
+    for m in msgs:
+        strict, (coercing, values) = oracle.verdict(m["value"])[0], oracle.verdict(m["value"], "coercing")
+        pairs[(strict or "accepted", coercing or "accepted")] += 1
+        specs[(m["msg_id"], strict)] += 1
+        if strict and not coercing:
+            gain[(m["msg_id"], m["value"], values[0])] += 1
+    assert {tuple(r)[:2]: r["messages"] for r in batch.policy_transition_matrix(spark, base).collect()} == pairs
+    assert _bag(batch.coercion_gain(spark, base).collect()) == gain
+    assert _bag(batch.validate_declared_schema(spark, base).collect()) == specs
+
+
+def test_route_dispositions(spark, base, msgs):
+    rules = {r["reason"]: r["disposition"] for r in batch.read_table(spark, base, "disposition_rules").where("rule_set = 'reference_strict'").collect()}
+    reasons = [(m["msg_id"], oracle.verdict(m["value"])[0]) for m in msgs]
+    want = _bag((i, reason, rules.get(reason, "accept")) for i, reason in reasons)
+    assert _bag(batch.route_dispositions(spark, base).collect()) == want
