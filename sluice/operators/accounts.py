@@ -60,15 +60,13 @@ def account_changes(latest: DataFrame, destination: DataFrame) -> DataFrame:
     """Ids held by the destination whose newest state it does not record.
 
     Names compare exactly, so any change in case, blanks or Unicode form
-    counts as a change.
+    counts as a change.  The destination is read once, and joined to one row
+    per account.
     """
-    known_ids = destination.select("id").distinct()
-    known_pairs = destination.select("id", "name", "surname").distinct()
-    return (
-        latest.select("id", "name", "surname")
-        .join(known_ids, "id", "left_semi")
-        .join(known_pairs, ["id", "name", "surname"], "left_anti")
-    )
+    stored = destination.select("id", F.struct("name", "surname").alias("stored"))
+    known = latest.select("id", "name", "surname").join(stored, "id")
+    recorded = F.bool_or(F.struct("name", "surname").eqNullSafe(F.col("stored"))).alias("recorded")
+    return known.groupBy("id", "name", "surname").agg(recorded).where("not recorded").drop("recorded")
 
 
 def accepted_per_account(rows: DataFrame) -> DataFrame:

@@ -184,13 +184,13 @@ def examples_per_reason(
 def publisher_retries(messages: DataFrame) -> DataFrame:
     """Payload texts sent under two or more message ids.
 
-    Copies of one message id count once.  Distinct counting is planned as
-    two aggregations, first by (value, id) and then by value, each combined
-    map-side, so even a payload repeated by a large share of the messages
-    (an empty body, say) is reduced before it is shuffled.
+    Copies of one message id count once.  Few texts are repeated, so repeated
+    hashes are found first, and only texts with one of those are shuffled.
     """
+    messages = messages.where(F.col("value").isNotNull()).withColumn("hash", F.xxhash64("value"))
+    again = messages.groupBy("hash").agg(F.min("msg_id").alias("a"), F.max("msg_id").alias("b")).where("a < b")
     return (
-        messages.where(F.col("value").isNotNull())
+        messages.join(again.select("hash"), "hash", "left_semi")
         .groupBy("value")
         .agg(
             F.countDistinct("msg_id").alias("ids"),

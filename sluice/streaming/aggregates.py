@@ -8,8 +8,7 @@ latest batch, which is the group's current value.
 
 No watermark is set on the verdict counts and the account state: a row
 counts whenever it arrives, however late.  The state then grows with the
-number of groups (hours times reasons, or accounts); give the session the
-RocksDB state store provider when that number is large.
+number of groups (hours times reasons, or accounts), so it is kept on disk.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.sinks import tables
+from sluice.streaming.state import state_on_disk
 
 BATCH_COL = "__sluice_batch"
 
@@ -55,7 +55,8 @@ class ChangeLog:
         )
         if available_now:
             writer = writer.trigger(availableNow=True)
-        query = writer.start()
+        with state_on_disk(aggregated.sparkSession):
+            query = writer.start()
         self._run["id"] = str(query.id)
         self._ready.set()
         return query

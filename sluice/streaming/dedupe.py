@@ -2,10 +2,10 @@
 
 A redelivery repeats a message id with identical content.  The stream keeps
 the first copy of each id whenever the others arrive, which means the set of
-seen ids is kept in the streaming state for good.  With many ids, run the
-session with the RocksDB state store, or pass ``watermark`` when copies are
-known to arrive within a bounded delay of their publish time: state is then
-dropped once the watermark passes, and rows older than it are discarded.
+seen ids is kept in the streaming state, on disk, for good.  Pass
+``watermark`` when copies are known to arrive within a bounded delay of their
+publish time: state is then dropped once the watermark passes, and rows older
+than it are discarded.
 """
 
 from __future__ import annotations

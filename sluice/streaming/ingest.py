@@ -35,6 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.operators.route import check_rules, enforce
 from sluice.operators.validate import Gate, visible
 from sluice.sinks import tables
+from sluice.streaming.state import state_on_disk
 
 _ROW = "__sluice_row_"
 
@@ -183,7 +184,8 @@ class IngestJob:
             writer = writer.trigger(processingTime=processing_time)
         elif available_now:
             writer = writer.trigger(availableNow=True)
-        query = writer.start()
+        with state_on_disk(messages.sparkSession):
+            query = writer.start()
         self._run["id"] = str(query.id)
         self._ready.set()
         return query
