@@ -383,7 +383,7 @@ def _arrivals(spark: SparkSession, base: str, label: str, parts: int) -> Iterato
 
 
 def watermarked_hourly_counts(
-    spark: SparkSession, base: str, delay: str = "2 hours", parts: int = 8
+    spark: SparkSession, base: str, delay: str = "2 hours", parts: int = 4
 ) -> DataFrame:
     """Hourly counts of accepted messages; rows later than the watermark are discarded.
 
