@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.tables import slices, stored
-from sluice.llm.tokens import encoder, shared_tokenizer
+from sluice.llm.tokens import TEXT_BYTES, encoder, shared_tokenizer
 
 #: Documents in a group; larger groups pad less, smaller ones take less memory.
 GROUP = 20_000
@@ -55,7 +55,7 @@ def _pieces(tokenizer: Broadcast, end_id: int, length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer.value).encode
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text", TEXT_BYTES):
             ids, at = encode(batch.column("text"))
             ids = np.insert(ids, at[1:], end_id).astype("<u4")
             at = at + np.arange(len(at))

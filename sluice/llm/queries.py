@@ -78,9 +78,10 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as flat token files and count the tokens between separators."""
-    files = new_folder(spark, "tokens")
-    token_files.write_token_file(_table(spark, folder, "documents"), files)
-    return token_files.document_lengths(spark, files)
+    files, docs = new_folder(spark, "tokens"), _table(spark, folder, "documents")
+    token_files.write_token_file(docs, files)
+    counts = token_files.document_lengths(spark, files).withColumn("part", F.regexp_extract("file", r"^part-(\d+)", 1).cast("long"))
+    return counts.join(token_files.document_places(docs), ["part", "document"]).select("doc_id", "file", "start", "n_tokens")
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:

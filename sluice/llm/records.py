@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sluice.llm.tables import slices
-from sluice.llm.tokens import encoder, shared_tokenizer
+from sluice.llm.tokens import TEXT_BYTES, encoder, shared_tokenizer
 
 #: Stands for a missing document id.
 NO_ID = -(1 << 63)
@@ -52,7 +52,7 @@ def frame(payload: bytes) -> bytes:
 def _framed(tokenizer: Broadcast, end_id: int, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer.value).encode
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text", TEXT_BYTES):
             ids, at = encode(batch.column("text"))
             ids, end = ids.astype(f"<u{width}"), np.array([end_id], dtype=f"<u{width}").tobytes()
             doc = batch.column("doc_id").fill_null(NO_ID).to_pylist()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sluice.llm.tables import slices
-from sluice.llm.tokens import encoder, shared_tokenizer
+from sluice.llm.tokens import TEXT_BYTES, encoder, shared_tokenizer
 
 BLOCK_TOKENS = 1 << 20
 
@@ -25,7 +25,7 @@ BLOCK_TOKENS = 1 << 20
 def _ids(tokenizer: Broadcast, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer.value).encode
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text", TEXT_BYTES):
             ids, at = encode(batch.column("text"))
             data = pa.py_buffer(ids.astype(f"<u{width}"))
             ends = pa.py_buffer(at * width)
@@ -46,6 +46,15 @@ def write_token_file(docs: DataFrame, folder: str, separator: int = 50256, token
     ids.select(F.col("ids").cast("string")).write.option("encoding", "ISO-8859-1").option("lineSep", line_end).text(folder)
 
 
+def document_places(docs: DataFrame) -> DataFrame:
+    """Where :func:`write_token_file` puts each row of ``docs``: ``part`` (the number in the file's name), ``document`` and ``doc_id``.
+
+    ``docs`` must be read as it was for writing: the same files, not shuffled.
+    """
+    place = F.monotonically_increasing_id()
+    return docs.select(F.shiftright(place, 33).alias("part"), place.bitwiseAND(F.lit((1 << 33) - 1)).alias("document"), F.col("doc_id").cast("long"))
+
+
 def _blocks(separator: int, width: int, block_tokens: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -22,6 +22,8 @@ from sluice.llm.words import text_bytes
 
 #: Pieces whose ids a worker remembers, about 40 bytes each.
 REMEMBERED = 2_000_000
+#: Text encoded at once; the working memory is some 30 times as large.
+TEXT_BYTES = 4 << 20
 #: A piece without white space but for a leading space.
 PLAIN = r"^ ?[!-~\p{L}]+$"
 

@@ -5,7 +5,9 @@ All texts and pages are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import os
 import random
 import re
 import zlib
@@ -15,7 +17,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sluice.llm import captures, records, token_files, vectors
+from sluice.llm import captures, queries, records, token_files, vectors
 from sluice.llm.exact_duplicates import exact_duplicates
 from sluice.llm.mixing import mixed, mixture
 from sluice.llm.near_duplicates import near_duplicates
@@ -151,6 +153,14 @@ def test_records_and_flat_files(spark, docs, rows, workdir):
                 at += n + 1
 
 
+def test_token_counts_by_document(spark, docs, rows, no_docs, workdir):
+    docs.write.parquet(f"{workdir}/documents.parquet")
+    got = queries.token_counts(spark, workdir).collect()
+    assert Counter((r.doc_id, r.n_tokens) for r in got) == Counter((i, len(_ids(t))) for i, t, *_ in rows)
+    no_docs.write.parquet(f"{workdir}/none/documents.parquet")
+    assert queries.token_counts(spark, f"{workdir}/none").collect() == queries.token_records(spark, f"{workdir}/none").collect() == []
+
+
 def test_packing(docs, rows):
     got = packed_sequences(docs, length=64).collect()
     whole = Counter()
@@ -251,6 +261,18 @@ def test_archives(spark, workdir):
         assert again or bytes(r.response.payload) == html[page]
 
 
+def test_archives_are_compressed_and_dated(spark, workdir):
+    page = "<p>twice</p>" * 100
+    pages = spark.createDataFrame([(1, "http://a/1", page, "x"), (2, "http://a/2", page, "x")], "page_id long, url string, html string, digest string").coalesce(1)
+    captures.write_archives(pages, f"{workdir}/warc")
+    (name,) = [x for x in os.listdir(f"{workdir}/warc") if x.endswith(".gz")]
+    text = gzip.open(f"{workdir}/warc/{name}").read().decode()
+    assert text.count("WARC/1.1") == text.count("WARC-Date: ") == 7 - text.count("WARC-Refers-To-Date")
+    assert "WARC-Refers-To-Target-URI: http://a/2\r\n" in text
+    captures.write_archives(pages.where("false"), f"{workdir}/none")
+    assert captures.read_records(spark, f"{workdir}/none").collect() == []
+
+
 def _kneser_ney(texts):
     """The probability of an n-gram's last word, and the n-grams of a text."""
     marked = lambda t: ["<s>"] * (ORDER - 1) + WORD.findall(t) + ["</s>"]
