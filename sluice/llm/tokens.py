@@ -9,6 +9,7 @@ whole.
 
 from __future__ import annotations
 
+import ctypes
 import os
 from functools import lru_cache
 
@@ -49,6 +50,14 @@ def shared_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     return spark.sparkContext.broadcast(tokenizer_text(path))
 
 
+def _release() -> None:
+    """Give free memory back to the system; allocators would keep it while the worker waits for its next task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 class Encoder:
     """Encodes text columns; special tokens' names in a text are ordinary text."""
 
@@ -91,6 +100,11 @@ class Encoder:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows, one after another, and the offsets of the rows; NULL has none."""
+        found = self._encode_column(column)
+        _release()
+        return found
+
+    def _encode_column(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(column)
         if not len(data):
             return np.zeros(0, dtype=np.uint32), np.zeros(len(column) + 1, dtype=np.int64)
