@@ -7,8 +7,9 @@ So the model is one table of n-grams and their shares:
 
 1. The n-grams of trusted texts are counted, and joined with the totals of
    their first words and with the n-grams one word shorter.
-2. The table and the n-grams of all texts are dealt into the same shards.  Each
-   shard adds up the shares for every text, and the sums of all shards are added.
+2. The table and the n-grams of all texts are dealt into the same shards, where
+   each slice of the texts sends an n-gram once, with the numbers of its texts.
+   Each shard adds up the shares for every text, and the sums of all shards are added.
 
 A text is rejected where its perplexity lies far above what is usual for
 trusted texts of its language, as told by the quantiles of those that were
@@ -121,7 +122,7 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 
 def _dealt(grams: np.ndarray, other: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The n-grams of each shard in order, with what belongs to them."""
-    order = np.argsort(grams)
+    order = np.argsort(grams, kind="stable")
     grams, other = grams[order], other[order]
     shard = (grams % np.uint64(shards)).astype(np.int64)
     order = np.argsort(shard, kind="stable")
@@ -142,6 +143,13 @@ def _model_rows(size: int, shards: int):
     return run
 
 
+def _told_once(grams: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each of the sorted n-grams once, with how many texts it has and their numbers."""
+    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+    times = np.diff(first, append=len(grams)).astype(np.uint32)
+    return grams[first], np.concatenate([times.view(np.uint16), texts])
+
+
 def _text_rows(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -158,7 +166,7 @@ def _text_rows(shards: int):
                     last = last[text[last] == text[last - max(ORDER - 2, k - 1)]]
                     grams = window_hashes(symbol, k)[last - k + 1]
                     if len(grams):
-                        yield _batch([_row(i, 1, number, *found) for i, *found in _dealt(grams, text[last].astype(np.uint16), shards)])
+                        yield _batch([_row(i, 1, number, *_told_once(*found)) for i, *found in _dealt(grams, text[last].astype(np.uint16), shards)])
 
     return run
 
@@ -185,7 +193,8 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 share, model = np.bincount(place, np.concatenate([x for _, x in model])), []
             if len(grams):
                 place = np.minimum(np.searchsorted(grams, asked), len(grams) - 1)
-                cost = np.bincount(np.frombuffer(other, dtype=np.uint16), np.where(grams[place] == asked, share[place], 0.0))
+                times, text = np.frombuffer(other, np.uint32, len(asked)), np.frombuffer(other, np.uint16, offset=4 * len(asked))
+                cost = np.bincount(text, np.repeat(np.where(grams[place] == asked, share[place], 0.0), times))
                 yield pa.record_batch([pa.array([number]), pa.array([cost.tobytes()], pa.binary()), *(pa.nulls(1, x.type) for x in row.columns[5:])], names=["slice", "cost", *row.schema.names[5:]])
 
 
