@@ -76,7 +76,7 @@ def _hard(rows, every):
     for i, vector, label, *_ in rows:
         if None not in (i, vector, label) and all(x is not None and math.isfinite(x) for x in vector):
             fit[i] = min(fit.get(i, (vector, label)), (vector, label))
-    score = lambda a, b: sum(x * y for x, y in zip(fit[a][0], fit[b][0]))
+    score = lambda a, b: sum(x * y for x, y in zip(fit[a][0], fit[b][0]))
     found = []
     for a in (i for i in fit if i % every == 0):
         ranked = sorted((-score(a, b), b) for b in fit if b != a)
