@@ -13,20 +13,23 @@ smallest hashes of its shingle set.
 
 Pairs are never rows of a table: each list and cluster gives back only edges
 that connect what is linked.  Long lists and large clusters are dealt into
-blocks, and every two blocks meet.
+blocks.  Each block is first compared within itself and with a few members that
+all blocks share, which connects nearly all of a group of similar documents.
+Then only what lies outside a list's largest connected part meets the rest, so
+the work grows with the size of such a group and not with its square.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.tables import block_groups, connected, groups, in_groups, slices, stored
+from sluice.llm.tables import connected, groups, in_groups, slices, stored
 from sluice.llm.words import split_words, window_hashes, window_places
 
 SKETCH = 64
@@ -34,7 +37,10 @@ SKETCH = 64
 MISS = 1e-6
 #: Sketches whose union gives an estimate this far under the threshold (5 standard errors) are left.
 MARGIN = 0.25
-LIST_BLOCK, CLUSTER_BLOCK, CLUSTER_SHINGLES = 1024, 1024, 1 << 19
+#: Members of a block, and shingles of a block of full sets.
+BLOCK, BLOCK_SHINGLES = 1024, 1 << 19
+#: Members of a list or cluster that all its blocks are compared with.
+SHARED = 32
 _NONE = np.uint32(0xFFFFFFFF)
 
 
@@ -129,17 +135,16 @@ def _candidates(threshold: float):
     """Edges that connect what the sketches in each list take for similar."""
     floor = threshold - MARGIN
 
-    def similar(sketch: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def similar(sketch: np.ndarray, label: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         n, filled = len(sketch), sketch != _NONE
         size = filled.sum(axis=1)
         if n > 2:
             owner = np.repeat(np.arange(n), size)
             overlap = _shared_counts(sketch[filled], owner, n)
             open_ = overlap >= floor * np.maximum(size[:, None], size[None, :])
-            np.fill_diagonal(open_, False)
         else:
-            open_ = ~np.eye(n, dtype=bool)
-        label = np.arange(n)
+            open_ = np.ones((n, n), dtype=bool)
+        open_ &= label[:, None] != label[None, :]
         while open_.any():
             pivot = int(open_.sum(axis=1).argmax())  # the one with most partners left, mostly the original
             others = np.flatnonzero(open_[pivot])
@@ -154,14 +159,14 @@ def _candidates(threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = [], []
         for group in groups(batches, "list"):
-            ids = group.column("doc_id").to_numpy()
-            if len(ids) < 2:
+            ids, label = group.column("node").to_numpy(), group.column("label").to_numpy().copy()
+            if (label == label[0]).all():
                 continue
             sketch = np.full((len(ids), SKETCH), _NONE)
             for row, low in zip(sketch, group.column("sketch")):
                 low = np.frombuffer(low.as_buffer(), dtype=np.uint32)
                 row[: len(low)] = low
-            for pivot, found in similar(sketch):
+            for pivot, found in similar(sketch, label):
                 a.append(np.full(len(found), ids[pivot]))
                 b.append(ids[found])
             if len(a) > 10_000:
@@ -183,7 +188,7 @@ def _full_sets(size: int):
         for batch in slices(batches, "text"):
             sets = list(_shingles(batch.column("text"), size))
             right = pa.array([bool(len(s)) and _set_code(s) == code.as_py() for s, code in zip(sets, batch.column("code"))])
-            out = pa.record_batch([batch.column("doc_id"), batch.column("clusters"), pa.array([s.tobytes() for s in sets], pa.binary())], names=["doc_id", "clusters", "shingles"])
+            out = pa.record_batch([batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "shingles"])
             yield out.filter(right)
 
     return run
@@ -193,8 +198,8 @@ def _verified(percent: int):
     """Edges that connect what is linked by full sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups(batches, "cluster"):
-            ids = group.column("doc_id").to_numpy()
+        for group in groups(batches, "list"):
+            ids = group.column("node").to_numpy()
             sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in group.column("shingles")]
             size = np.array([len(x) for x in sets])
             common = _shared_counts(np.concatenate(sets), np.repeat(np.arange(len(ids)), size), len(ids)).astype(np.int64)
@@ -215,6 +220,40 @@ def _verified(percent: int):
     return run
 
 
+def _block(blocks: str, seed: int) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(seed)), F.greatest(F.ceil(blocks), F.lit(1)).cast("long"))
+
+
+def _numbers(blocks: str) -> Column:
+    """0 to ``blocks`` - 1, one number at least."""
+    return F.sequence(F.lit(0).cast("long"), F.greatest(F.ceil(blocks), F.lit(1)).cast("long") - 1)
+
+
+def _parts(first: DataFrame, every: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Connected parts ``(node, component)`` of what ``compare`` links within each ``key``.
+
+    ``first`` (``node``, ``key``, ``blocks``, ``shared``) says where each node is compared first, with
+    its block and the ``shared`` nodes.  ``every`` (``node``, ``key``, ``share`` of a block it fills)
+    lists all keys in which nodes have yet to meet.  ``compare`` gets nodes with their ``lists`` and
+    the ``label`` of the part each is known to be in, and returns edges ``(a, b)``.
+    """
+    lists = F.when(F.col("shared"), F.transform(_numbers("blocks"), lambda x: F.xxhash64("key", x))).otherwise(F.array(F.xxhash64("key", _block("blocks", 7))))
+    known = connected(compare(first.select("node", F.col("node").alias("label"), lists.alias("lists"))))
+
+    labelled = every.join(known, "node", "left").select("node", "key", "share", F.coalesce("component", "node").alias("label"))
+    parts = labelled.groupBy("key", "label").agg(F.sum("share").alias("size"))
+    whole = parts.groupBy("key").agg(F.max(F.struct("size", "label")).alias("top"), F.sum("size").alias("size"), F.count("*").alias("parts")).where("parts > 1")
+    open_ = labelled.join(whole.select("key", "top.label", F.col("top.size").alias("inside"), (F.col("size") - F.col("top.size")).alias("outside")).withColumnRenamed("label", "top"), "key")
+    # each block outside the largest part meets every block of that part, and every other one outside
+    inner, outer = _block("inside", 11), _block("outside", 13)
+    across = F.when(F.col("label") == F.col("top"), F.transform(_numbers("outside"), lambda x: F.xxhash64("key", F.lit(1), x, inner)))
+    across = across.otherwise(F.transform(_numbers("inside"), lambda x: F.xxhash64("key", F.lit(1), outer, x)))
+    others = F.filter(_numbers("outside"), lambda x: (x != outer) & (F.col("label") != F.col("top")))
+    lists = F.concat(across, F.transform(others, lambda x: F.xxhash64("key", F.lit(2), F.least(x, outer), F.greatest(x, outer))))
+    edges = compare(open_.select("node", "label", lists.alias("lists")))
+    return connected(edges.union(known.select("node", "component")))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents of ``docs`` (``doc_id``, ``text``) that are nearly alike.
 
@@ -226,8 +265,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     A text of fewer words is one shingle.  A NULL, empty or blank text has no
     shingle and is linked with nothing.  A row without an id has no component
-    and is kept.  Repeated rows are returned as often as they come; an id
-    given to different texts stands for one of them in comparisons.
+    and is kept.  Repeated rows are returned as often as they come; where an id
+    has several texts, each is compared for itself.  An empty table gives none.
     ``percent`` is 70 at least: below that the lists would miss links.
     """
     if not 70 <= percent <= 100 or shingle < 1:
@@ -238,24 +277,43 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     usable = sketched.where("doc_id is not null and code is not null")
     classes = usable.groupBy("code").agg(F.min("doc_id").alias("doc_id"))
-    alone = usable.join(classes, ["doc_id", "code"]).dropDuplicates(["doc_id"])
-    classes_sketched = stored(alone.select("doc_id", "code", "n_shingles", "sketch", "keys"), "classes")
+    classes = usable.join(classes, ["doc_id", "code"]).dropDuplicates(["doc_id", "code"])
+    classes = stored(classes.select(F.monotonically_increasing_id().alias("node"), "doc_id", "code", "n_shingles", "sketch", "keys"), "classes")
 
-    member = classes_sketched.select("doc_id", F.explode("keys").alias("key"))
+    member = classes.select("node", F.explode("keys").alias("key"))
     lists = member.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    listed = member.join(lists, "key").select("doc_id", F.explode(block_groups(F.col("key"), F.col("doc_id"), F.col("members"), LIST_BLOCK)).alias("list"))
-    listed = listed.join(classes_sketched.select("doc_id", "sketch"), "doc_id")
-    similar = in_groups(listed, "list").mapInArrow(_candidates(threshold), "a long, b long")
-
-    cluster = connected(similar).withColumnRenamed("node", "doc_id").join(classes_sketched.select("doc_id", "code", "n_shingles"), "doc_id")
-    extent = cluster.groupBy("component").agg(F.greatest(F.count("*") / CLUSTER_BLOCK, F.sum("n_shingles") / CLUSTER_SHINGLES).alias("blocks"))
-    cluster = cluster.join(extent, "component").select("doc_id", "code", block_groups(F.col("component"), F.col("doc_id"), F.col("blocks"), 1).alias("clusters"))
-    sets = docs.join(cluster, "doc_id").select("doc_id", "text", "code", "clusters").mapInArrow(_full_sets(shingle), "doc_id long, clusters array<long>, shingles binary")
-    sets = sets.select("doc_id", F.explode("clusters").alias("cluster"), "shingles")
-    linked = connected(in_groups(sets, "cluster").mapInArrow(_verified(percent), "a long, b long"))
-
-    component = classes.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    component = component.select("code", F.coalesce("component", "doc_id").alias("component_id"))
+    listed = stored(member.join(lists, "key").select("node", "key", "members"), "lists")
+    # a document that was changed little is in the most lists that are long
+    home = stored(listed.groupBy("node").agg(F.max(F.struct("members", "key")).alias("home"), F.sum("members").alias("common")), "homes")
+
+    def by_sketch(nodes: DataFrame) -> DataFrame:
+        nodes = nodes.select("node", "label", F.explode("lists").alias("list")).join(classes.select("node", "sketch"), "node")
+        return in_groups(nodes, "list").mapInArrow(_candidates(threshold), "a long, b long")
+
+    shared = F.pmod(F.xxhash64("node", F.lit(5)), F.col("home.members")) < SHARED
+    first = home.select("node", "home.key", (F.col("home.members") / BLOCK).alias("blocks"), shared.alias("shared"))
+    cluster = _parts(first, listed.select("node", "key", F.lit(1 / BLOCK).alias("share")), by_sketch).withColumnRenamed("component", "key")
+
+    share = F.greatest(F.lit(1 / BLOCK), F.col("n_shingles") / BLOCK_SHINGLES).alias("share")
+    cluster = stored(cluster.join(classes.select("node", "doc_id", "code", share), "node").join(home.select("node", "common"), "node"), "clusters")
+    texts = docs.join(cluster.select("node", "doc_id", "code"), "doc_id").select("node", "code", "text").distinct()
+    sets = stored(texts.mapInArrow(_full_sets(shingle), "node long, shingles binary"), "sets")
+
+    def by_set(nodes: DataFrame) -> DataFrame:
+        nodes = nodes.select("node", F.explode("lists").alias("list")).join(sets, "node")
+        return in_groups(nodes, "list").mapInArrow(_verified(percent), "a long, b long")
+
+    extent = cluster.groupBy("key").agg(F.sum("share").alias("blocks"))
+    central = cluster.groupBy("key", F.pmod(F.xxhash64("node"), F.lit(SHARED))).agg(F.max(F.struct("common", "node")).alias("best"))
+    central = central.select(F.col("best.node").alias("node"), F.lit(True).alias("central"))
+    cluster = cluster.join(extent, "key").join(central, "node", "left")
+    shared = (F.col("blocks") > 1) & F.col("central").isNotNull()
+    linked = _parts(cluster.select("node", "key", "blocks", shared.alias("shared")), cluster.where("blocks > 1").select("node", "key", "share"), by_set)
+
+    linked = linked.join(classes.select("node", "doc_id", "code"), "node")
+    least = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    component = classes.select("code", "doc_id").join(linked.join(least, "component").select("code", "component_id"), "code", "left")
+    component = component.select("code", F.coalesce("component_id", "doc_id").alias("component_id"))
     found = sketched.select("doc_id", "n_shingles", "code").join(component, "code", "left")
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return found.select("doc_id", "n_shingles", own.alias("component_id"), F.coalesce(F.col("doc_id") == own, F.lit(True)).alias("kept"))

@@ -74,19 +74,47 @@ def _components(ids, linked):
     return root
 
 
-@pytest.mark.parametrize("size", [4, 5])
-def test_near_duplicates(docs, rows, size):
+def _check_near_duplicates(spark_docs, rows, size):
+    """Compare with every two texts' full sets; an id may have several texts."""
     sets = {}
     for i, text, *_ in rows:
         if i is not None:
             words = [w.lower() for w in WORD.findall(text or "")]
-            sets[i] = {tuple(words[k : k + size]) for k in range(max(len(words) - size + 1, min(len(words), 1)))}
-    linked = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
-    root = _components(sets, linked)
-    want = Counter((i, len(sets[i]), root[i], root[i] == i) for i, *_ in rows if i is not None)
-    got = [tuple(r) for r in near_duplicates(docs, size).collect()]
+            sets[i, text] = {tuple(words[k : k + size]) for k in range(max(len(words) - size + 1, min(len(words), 1)))}
+    linked = [(a, b) for a in sets for b in sets if a is not b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    order = {key: n for n, key in enumerate(sorted(sets, key=lambda key: key[0]))}
+    root = _components(order.values(), [(order[a], order[b]) for a, b in linked])
+    least = {n: key[0] for key, n in order.items()}
+    want = Counter((i, len(sets[i, t]), least[root[order[i, t]]], least[root[order[i, t]]] == i) for i, t, *_ in rows if i is not None)
+    got = [tuple(r) for r in near_duplicates(spark_docs, size).collect()]
     assert Counter(r for r in got if r[0] is not None) == want
-    assert [r[2:] for r in got if r[0] is None] == [(None, True)] * 2
+    assert [r[2:] for r in got if r[0] is None] == [(None, True)] * sum(r[0] is None for r in rows)
+
+
+@pytest.mark.parametrize("size", [4, 5])
+def test_near_duplicates(docs, rows, size):
+    _check_near_duplicates(docs, rows, size)
+
+
+def test_near_duplicates_in_blocks(spark, monkeypatch):
+    """Groups far larger than a block, some of whose members are linked only through others."""
+    monkeypatch.setattr("sluice.llm.near_duplicates.BLOCK", 8)
+    monkeypatch.setattr("sluice.llm.near_duplicates.SHARED", 2)
+    draw, rows = random.Random(5), []
+    for group in range(2):
+        base = _words(100, 50 + group)
+        for _ in range(60):
+            text = list(base)
+            for at in draw.sample(range(100), draw.choice([0, 1, 2, 3, 4, 6])):
+                text[at] = f"new{draw.random()}"
+            rows.append((len(rows), " ".join(text)))
+        # each differs from the next by a few words, so that the first and last have little in common
+        for step in range(0, 60, 3):
+            rows.append((len(rows), " ".join([*base[step:], *_words(step, 90 + group)])))
+    # the same passage in unlike texts, and an id with two texts
+    rows += [(len(rows) + i, " ".join([*_words(60, 200 + i), *_words(30, 50)])) for i in range(40)]
+    rows += [(5, rows[80][1]), (5, " ".join(_words(50, 400))), (len(rows) + 2, " ".join(_words(50, 400)))]
+    _check_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), rows, 4)
 
 
 def test_exact_duplicates(docs, rows):
