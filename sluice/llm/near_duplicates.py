@@ -41,6 +41,8 @@ MARGIN = 0.25
 BLOCK, BLOCK_SHINGLES = 1024, 1 << 19
 #: Members of a list or cluster that all its blocks are compared with.
 SHARED = 32
+#: Bits of the filter that keeps texts without a candidate from being shuffled (8 MB); bitmaps hold 2^15 each.
+FILTER_BITS = 1 << 26
 _NONE = np.uint32(0xFFFFFFFF)
 
 
@@ -229,6 +231,19 @@ def _numbers(blocks: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.greatest(F.ceil(blocks), F.lit(1)).cast("long") - 1)
 
 
+def _mostly_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` is in ``wanted``, and a few others, without a shuffle of ``docs``.
+
+    A filter of fixed size is sent to all tasks.  The more ids are wanted, the more others pass.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    bits = wanted.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    at = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(at, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("bucket"))
+    return found.where(F.call_function("shiftright", byte, at % 8).bitwiseAND(1) == 1).select(docs.columns)
+
+
 def _parts(first: DataFrame, every: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Connected parts ``(node, component)`` of what ``compare`` links within each ``key``.
 
@@ -296,7 +311,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     share = F.greatest(F.lit(1 / BLOCK), F.col("n_shingles") / BLOCK_SHINGLES).alias("share")
     cluster = stored(cluster.join(classes.select("node", "doc_id", "code", share), "node").join(home.select("node", "common"), "node"), "clusters")
-    texts = docs.join(cluster.select("node", "doc_id", "code"), "doc_id").select("node", "code", "text").distinct()
+    texts = _mostly_in(docs, cluster).join(cluster.select("node", "doc_id", "code"), "doc_id").select("node", "code", "text").distinct()
     sets = stored(texts.mapInArrow(_full_sets(shingle), "node long, shingles binary"), "sets")
 
     def by_set(nodes: DataFrame) -> DataFrame:
