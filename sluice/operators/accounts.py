@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.operators.validate import COERCING, Gate
+
 
 def latest_state(rows: DataFrame) -> DataFrame:
     """Newest accepted name and surname per id.
@@ -92,6 +94,27 @@ def duplicates(destination: DataFrame) -> DataFrame:
     )
 
 
+def stale(labelled: DataFrame, gate: Gate) -> DataFrame:
+    """Accounts with rejected messages newer than their last accepted one.
+
+    ``labelled`` holds messages with the verdict of ``gate``.  A rejected
+    message concerns the account that its ordering key ``acct-<id>`` names, or
+    else the one whose id a lenient reader takes from it.  Order is by publish
+    time, then message id; an account without an accepted message is stale
+    from its first rejected one.  Copies of a message count once.
+    """
+    key = F.regexp_extract("ordering_key", r"\Aacct-([0-9]+)\z", 1).try_cast("int")
+    read = F.when(gate.is_object(), gate.values(COERCING)[0])
+    accepted = F.col("reason").isNull()
+    about = F.when(accepted, gate.values()[0]).otherwise(F.coalesce(key, read)).alias("id")
+    time = F.struct("publish_time", "msg_id").alias("time")
+    known = labelled.select(about, time, accepted.alias("accepted")).where("id is not null").distinct()
+    last = known.groupBy("id").agg(F.max(F.when(F.col("accepted"), F.col("time"))).alias("last"))
+    newer = ~F.col("accepted") & (F.col("last").isNull() | (F.col("time") > F.col("last")))
+    found = known.join(last, "id").where(newer).groupBy("id", F.col("last.publish_time").alias("last_accepted"))
+    return found.agg(F.countDistinct("time.msg_id").alias("rejected"), F.min("time.publish_time").alias("first_rejected"))
+
+
 def reconcile(rows: DataFrame, destination: DataFrame) -> DataFrame:
     """Distinct ``(id, name, surname)`` that were accepted and are stored unequally often.
 

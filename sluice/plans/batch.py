@@ -291,6 +291,11 @@ def account_versions(spark: SparkSession, base: str) -> DataFrame:
     return timeline.versions(strict_rows(spark, base))
 
 
+def stale_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts about which newer messages were rejected than the last one accepted."""
+    return accounts.stale(STRICT_GATE.label(messages(spark, base)), STRICT_GATE)
+
+
 def reconcile_destination(spark: SparkSession, base: str) -> DataFrame:
     """Accounts as accepted that the destination stores more or less often than they were sent."""
     return accounts.reconcile(strict_rows(spark, base), destination(spark, base))

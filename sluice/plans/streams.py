@@ -25,6 +25,7 @@ from sluice.operators.validate import COERCING, STRICT, Gate
 from sluice.plans.batch import DESTINATION, MESSAGES, WIRE, messages, strict_rows
 from sluice.schema import ACCOUNT_SCHEMA, PROPS_SCHEMA, schema_from_specs
 from sluice.sinks import tables
+from sluice.sinks.compact import compact
 from sluice.sinks.days import DAY, DailyTable
 from sluice.sinks.merged import MergedTable
 from sluice.sources.replay import arrivals
@@ -409,6 +410,12 @@ def backfill_day(spark: SparkSession, base: str, day: str = "2026-05-06") -> Dat
     return stored.rows(spark).select(DAY, *ACCOUNT_SCHEMA.fieldNames())
 
 
+def compact_destination(spark: SparkSession, base: str, files: int = 16) -> DataFrame:
+    """Rewrite the destination as a few even files in id order, so that a look-up reads little."""
+    folder = workspace.new_folder(spark, "compact") + "/table"
+    return compact(read_table(spark, base, DESTINATION), folder, files)
+
+
 def erase_account(spark: SparkSession, base: str, account_id: int = 4242) -> DataFrame:
     """Write the archive, the destination and the dead letters without one account.
 

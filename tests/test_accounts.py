@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter
 
 from sluice.operators import accounts
+from sluice.sinks.compact import compact
 from sluice.sinks.merged import MergedTable
 
 T0 = dt.datetime(2026, 5, 4, 12, 0, 0)
@@ -74,3 +75,14 @@ def test_hot_account_is_combined_before_the_shuffle(spark):
     assert got == {4242: "n2", 1: "A"}
     per = {r["id"]: (r["messages"], r["surnames"]) for r in accounts.accepted_per_account(rows).collect()}
     assert per == {4242: (3000, 1), 1: (1, 1)}
+
+
+def test_compact_spreads_a_popular_account(spark, workdir):
+    ids = [7] * 3000 + list(range(1000)) + [None] * 5
+    rows = spark.createDataFrame([(i, "n", "s") for i in ids], DEST).repartition(20)
+    got = compact(rows, f"{workdir}/table", 4).collect()
+    held = Counter(r["file"] for r in got)
+    assert Counter(r["id"] for r in got) == Counter(ids)
+    assert len(held) == 4 and max(held.values()) <= 1.5 * len(ids) / 4
+    assert {r["file"] for r in got if r["id"] is None} == {0}
+    assert compact(rows.limit(0), f"{workdir}/none", 4).count() == 0

@@ -378,6 +378,41 @@ def test_backfill_day(spark, base, msgs):
     assert _bag(streams.backfill_day(spark, base).collect()) == want
 
 
+def test_compact_destination(spark, base):
+    rows = [tuple(r) for r in streams.compact_destination(spark, base).collect()]
+    assert Counter(r[:3] for r in rows) == _bag(batch.destination(spark, base).collect())
+    held = Counter(r[3] for r in rows)
+    assert set(held) <= set(range(16)) and max(held.values()) <= 1.5 * -(-len(rows) // 16)
+    ids = defaultdict(list)
+    for r in rows:
+        ids[r[3]].append(-(2**40) if r[0] is None else r[0])
+    order = sorted(ids)
+    assert all(max(ids[a]) <= min(ids[b]) for a, b in zip(order, order[1:]))
+
+
+def test_stale_accounts(spark, base, msgs):
+    last, rejected = {}, defaultdict(set)
+    for m in msgs:
+        time = (m["publish_time"], m["msg_id"])
+        reason, values = oracle.verdict(m["value"])
+        if reason is None:
+            last[values[0]] = max(time, last.get(values[0], time))
+            continue
+        key = re.fullmatch(r"acct-([0-9]+)", m["ordering_key"] or "", re.ASCII)
+        about = int(key[1]) if key and int(key[1]) < 2**31 else None
+        if about is None:
+            about = oracle.coerced_int((oracle.parse_object(m["value"]) or {}).get("id"))
+        if about is not None:
+            rejected[about].add(time)
+    want = set()
+    for about, times in rejected.items():
+        newer = {t for t in times if about not in last or t > last[about]}
+        if newer:
+            want.add((about, last.get(about, (None,))[0], len({t[1] for t in newer}), min(newer)[0]))
+    got = [tuple(r) for r in batch.stale_accounts(spark, base).collect()]
+    assert want and len(got) == len(want) and set(got) == want
+
+
 def test_erase_account(spark, base, msgs):
     want = Counter()
     for m in msgs:
