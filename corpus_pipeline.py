@@ -28,12 +28,14 @@ def without_poor_text(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def without_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each text, and one row of each document."""
 
+    name = "_".join(["key", *docs.columns])  # longer than any column's name
+
     def key(digest: Column) -> Column:
-        return F.concat_ws(":", F.col("doc_id").cast("long").cast("string"), digest).alias("_key")
+        return F.concat_ws(":", F.col("doc_id").cast("long").cast("string"), digest).alias(name)
 
     dropped = exact_duplicates(docs).where("not kept").select(key(F.col("text_sha256")))
-    keyed = docs.withColumn("_key", key(F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)))
-    return keyed.join(dropped, "_key", "left_anti").dropDuplicates(["_key"]).select(docs.columns)
+    keyed = docs.withColumn(name, key(F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)))
+    return keyed.join(dropped, name, "left_anti").dropDuplicates([name]).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
