@@ -7,9 +7,9 @@ So the model is one table of n-grams and their shares:
 
 1. The n-grams of trusted texts are counted, and joined with the totals of
    their first words and with the n-grams one word shorter.
-2. The table and the n-grams of all texts are dealt into the same shards, where
-   each slice of the texts sends an n-gram once, with the numbers of its texts.
-   Each shard adds up the shares for every text, and the sums of all shards are added.
+2. The table and the n-grams of all texts are dealt into the same shards.  Each
+   slice of the texts sends its n-grams in order, as compressed differences, so
+   that a repeated one takes next to nothing.  Each shard adds up the shares for every text, and the sums of all shards are added.
 
 A text is rejected where its perplexity lies far above what is usual for
 trusted texts of its language, as told by the quantiles of those that were
@@ -43,6 +43,9 @@ UPPER, REACH = 0.9, 2.0
 #: That distance is at least this many nats a word; a few texts, or very uniform ones, do not show how far others lie apart.
 LEAST_SPREAD = 0.5
 
+#: Bits of an n-gram's hash that tell it from others in its shard; one in two million is mistaken for another.
+GRAM_BITS = 40
+
 WORDS = [f"w{i}" for i in range(ORDER)]
 _BEGIN, _END = np.uint64(1), np.uint64(2)
 _PACKED = "shard long, kind int, slice long, grams binary, other binary, doc_id array<long>, lang array<string>, n_bytes array<long>, n_words array<long>"
@@ -109,8 +112,20 @@ def kneser_ney(counts: DataFrame) -> tuple[list[DataFrame], float]:
     return shares, -math.log(unknown)
 
 
-def _row(shard: int, kind: int, slice_: int, grams: np.ndarray | None = None, other: np.ndarray | None = None, about: tuple = (None,) * 4) -> tuple:
-    return shard, kind, slice_, None if grams is None else grams.tobytes(), None if other is None else other.tobytes(), *about
+def _packed(values: np.ndarray) -> bytes:
+    """Differences of whole numbers, all lowest bytes first, compressed; the count comes before them."""
+    steps = np.diff(values, prepend=values.dtype.type(0)).view(np.uint8).reshape(len(values), -1)
+    return len(values).to_bytes(8, "little") + pa.compress(np.ascontiguousarray(steps.T).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    n, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    steps = np.frombuffer(pa.decompress(data[8:], n * width, "zstd", asbytes=True), dtype=np.uint8).reshape(width, n)
+    return np.cumsum(np.ascontiguousarray(steps.T).view(kind).ravel(), dtype=kind)
+
+
+def _row(shard: int, kind: int, slice_: int, grams: np.ndarray | None = None, other: bytes | None = None, about: tuple = (None,) * 4) -> tuple:
+    return shard, kind, slice_, None if grams is None else _packed(grams >> np.uint64(64 - GRAM_BITS)), other, *about
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -138,18 +153,11 @@ def _model_rows(size: int, shards: int):
             if batch.num_rows:
                 words = np.stack([batch.column(i).to_numpy() for i in range(size)], axis=1).view(np.uint64)
                 grams = window_hashes(words.ravel(), size)[::size]
-                yield _batch([_row(i, 0, 0, *found) for i, *found in _dealt(grams, batch.column("share").to_numpy(), shards)])
+                yield _batch([_row(i, 0, 0, found, share.tobytes()) for i, found, share in _dealt(grams, batch.column("share").to_numpy(), shards)])
 
     return run
 
 
-def _told_once(grams: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each of the sorted n-grams once, with how many texts it has and their numbers."""
-    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
-    times = np.diff(first, append=len(grams)).astype(np.uint32)
-    return grams[first], np.concatenate([times.view(np.uint16), texts])
-
-
 def _text_rows(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -166,7 +174,7 @@ def _text_rows(shards: int):
                     last = last[text[last] == text[last - max(ORDER - 2, k - 1)]]
                     grams = window_hashes(symbol, k)[last - k + 1]
                     if len(grams):
-                        yield _batch([_row(i, 1, number, *_told_once(*found)) for i, *found in _dealt(grams, text[last].astype(np.uint16), shards)])
+                        yield _batch([_row(i, 1, number, found, _packed(of)) for i, found, of in _dealt(grams, text[last].astype(np.uint16), shards)])
 
     return run
 
@@ -184,7 +192,7 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([row.column("slice"), pa.array([None], pa.binary()), *row.columns[5:]], names=["slice", "cost", *row.schema.names[5:]])
                 continue
             asked, other = (row.column(x)[0].as_py() for x in ("grams", "other"))
-            asked = np.frombuffer(asked, dtype=np.uint64)
+            asked = _unpacked(asked, np.uint64)
             if kind == 0:
                 model.append((asked, np.frombuffer(other)))
                 continue
@@ -193,8 +201,7 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 share, model = np.bincount(place, np.concatenate([x for _, x in model])), []
             if len(grams):
                 place = np.minimum(np.searchsorted(grams, asked), len(grams) - 1)
-                times, text = np.frombuffer(other, np.uint32, len(asked)), np.frombuffer(other, np.uint16, offset=4 * len(asked))
-                cost = np.bincount(text, np.repeat(np.where(grams[place] == asked, share[place], 0.0), times))
+                cost = np.bincount(_unpacked(other, np.uint16), np.where(grams[place] == asked, share[place], 0.0))
                 yield pa.record_batch([pa.array([number]), pa.array([cost.tobytes()], pa.binary()), *(pa.nulls(1, x.type) for x in row.columns[5:])], names=["slice", "cost", *row.schema.names[5:]])
 
 
