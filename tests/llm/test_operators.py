@@ -181,6 +181,29 @@ def test_records_and_flat_files(spark, docs, rows, workdir):
                 at += n + 1
 
 
+def test_token_files_are_read_in_splits(spark, workdir):
+    """Ids made up so that bytes like the separator's also lie across two ids; the last document is cut short."""
+    rng = np.random.default_rng(5)
+    for separator, width in ((50256, 2), (0, 2), (0, 4), (2570, 2)):
+        like = [separator, separator << 8 & 0xFFFF, separator >> 8, 0x0A0A, 0x0A, 0x50C4, 7]
+        ids = np.append(rng.choice(like, 30_000), 7).astype(f"<u{width}")
+        folder = f"{workdir}/{separator}-{width}"
+        os.makedirs(folder)
+        ids.tofile(f"{folder}/part-0.txt")
+        ends = np.append(np.flatnonzero(ids == separator), len(ids))
+        starts = np.append(0, ends[:-1] + 1)
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4999b")
+        try:
+            found = token_files.document_lengths(spark, folder, separator, width)
+            lines = found.select("document", "start", "n_tokens").collect()
+            splits = spark.read.option("lineSep", "\n").text(folder).rdd.getNumPartitions()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        assert splits > 5 and "binaryFile" not in found._jdf.queryExecution().toString()
+        assert sorted(map(tuple, lines)) == list(zip(range(len(ends)), starts.tolist(), (ends - starts).tolist()))
+
+
 def test_token_counts_by_document(spark, docs, rows, no_docs, workdir):
     docs.write.parquet(f"{workdir}/documents.parquet")
     got = queries.token_counts(spark, workdir).collect()
