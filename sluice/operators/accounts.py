@@ -5,6 +5,8 @@ Inputs are typed rows (``id, name, surname`` plus, where needed,
 Messages are aggregated per id before they are joined, so a very popular
 account is collapsed map-side into one row per task.  The destination may hold
 many rows of one id; joins to it rely on Spark to split such a partition.
+Tables of one row per account are merged in, not broadcast: Spark takes rows
+read from JSON for far smaller than they are.
 """
 
 from __future__ import annotations
@@ -66,7 +68,7 @@ def account_changes(latest: DataFrame, destination: DataFrame) -> DataFrame:
     per account.
     """
     stored = destination.select("id", F.struct("name", "surname").alias("stored"))
-    known = latest.select("id", "name", "surname").join(stored, "id")
+    known = latest.select("id", "name", "surname").hint("merge").join(stored, "id")
     recorded = F.bool_or(F.struct("name", "surname").eqNullSafe(F.col("stored"))).alias("recorded")
     return known.groupBy("id", "name", "surname").agg(recorded).where("not recorded").drop("recorded")
 
@@ -111,7 +113,7 @@ def stale(labelled: DataFrame, gate: Gate) -> DataFrame:
     known = labelled.select(about, time, accepted.alias("accepted")).where("id is not null").distinct()
     last = known.groupBy("id").agg(F.max(F.when(F.col("accepted"), F.col("time"))).alias("last"))
     newer = ~F.col("accepted") & (F.col("last").isNull() | (F.col("time") > F.col("last")))
-    found = known.join(last, "id").where(newer).groupBy("id", F.col("last.publish_time").alias("last_accepted"))
+    found = known.join(last.hint("merge"), "id").where(newer).groupBy("id", F.col("last.publish_time").alias("last_accepted"))
     return found.agg(F.countDistinct("time.msg_id").alias("rejected"), F.min("time.publish_time").alias("first_rejected"))
 
 

@@ -4,7 +4,9 @@ Ordering all messages of a popular account, or of a whole topic, would be the
 work of one task.  So time is cut into pieces of a minute.  Rows are ordered
 within their piece only; what earlier pieces end with comes from a small table
 of one row per account (or topic) and piece.  Both lie in the same partitions,
-so the rows themselves are shuffled once.
+so the rows themselves are shuffled once.  The small table still grows with the
+topic, so it is merged in, never broadcast: Spark takes rows read from JSON for
+far smaller than they are.
 """
 
 from __future__ import annotations
@@ -108,7 +110,7 @@ def versions(rows: DataFrame) -> DataFrame:
     ends = ends.select("id", "piece", "starts", earlier.alias("earlier"))
 
     running = F.sum("change").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    rows = rows.withColumn("running", running).join(ends, ["id", "piece"])
+    rows = rows.withColumn("running", running).join(ends.hint("merge"), ["id", "piece"])
     start = F.when(first, F.col("starts") == 1).otherwise(F.col("change") == 1)
     version = (F.col("earlier") + F.col("starts") + F.col("running")).cast("int")
     copy = F.coalesce(F.col("last.msg_id") == F.col("msg_id"), F.lit(False))

@@ -37,6 +37,12 @@ def test_gate_adds_no_shuffle(spark, sf_small):
         assert _parses(plan) == 1
 
 
+@pytest.mark.parametrize("job", ["account_versions", "account_changes", "stale_accounts"])
+def test_no_table_of_accounts_is_broadcast(spark, sf_small, job):
+    plan = _plan(getattr(batch, job)(spark, sf_small))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan, plan
+
+
 def test_scan_reads_only_needed_columns(spark, sf_small):
     plan = _plan(batch.validate_strict(spark, sf_small))
     assert "ReadSchema: struct<msg_id:bigint,value:string>" in plan
