@@ -33,7 +33,7 @@ def running_max(rows: DataFrame, keys: Sequence[str], time: str, value: str, str
     ends = ends.select(*keys, "piece", F.max("end").over(pieces).alias("carried"))
     own = Window.partitionBy(*keys, "piece").orderBy(F.unix_micros(time))
     own = own.rangeBetween(Window.unboundedPreceding, -1 if strictly else 0)
-    found = rows.withColumn("within", F.max(value).over(own)).join(ends, [*keys, "piece"])
+    found = rows.withColumn("within", F.max(value).over(own)).join(ends.hint("merge"), [*keys, "piece"])
     return found.withColumn("before", F.greatest("carried", "within")).drop("piece", "carried", "within")
 
 

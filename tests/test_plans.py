@@ -37,7 +37,7 @@ def test_gate_adds_no_shuffle(spark, sf_small):
         assert _parses(plan) == 1
 
 
-@pytest.mark.parametrize("job", ["account_versions", "account_changes", "stale_accounts"])
+@pytest.mark.parametrize("job", ["account_versions", "topic_conflicts", "account_changes", "stale_accounts"])
 def test_no_table_of_accounts_is_broadcast(spark, sf_small, job):
     plan = _plan(getattr(batch, job)(spark, sf_small))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan, plan
